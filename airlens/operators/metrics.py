@@ -30,14 +30,15 @@ def dedup_scored_rows(scores: DataFrame) -> DataFrame:
     return scores.distinct()
 
 
-def scored_base(scores: DataFrame) -> DataFrame:
+def scored_base(scores: DataFrame, key=KEY) -> DataFrame:
     """Distinct scored rows reduced to the columns the metrics read.
 
-    ``score`` is the probability of class 1; ``n_prob`` the number of classes.
+    ``key`` names one scored row within a run (run_id first).  ``score`` is
+    the probability of class 1; ``n_prob`` the number of classes.
     Projecting before the distinct keeps the shuffle narrow.
     """
     return scores.select(
-        *KEY, F.col("label").cast("double").alias("label"),
+        *key, F.col("label").cast("double").alias("label"),
         F.col("prediction").cast("double").alias("prediction"),
         F.get(F.col("probability"), 1).alias("score"), F.size("probability").alias("n_prob"),
     ).distinct()
@@ -100,13 +101,13 @@ def _defined(value: Column) -> Column:
     return F.when(ok, value)
 
 
-def auc_from_scores(scores: DataFrame) -> DataFrame:
+def auc_from_scores(scores: DataFrame, key=KEY) -> DataFrame:
     """Exact ROC AUC per run: P(positive outscores negative), ties one half.
 
     Columns: run_id, rows, positives, negatives, auc_roc (null unless the
     run is binary and has both classes).
     """
-    base = scored_base(scores)
+    base = scored_base(scores, key)
     counts = run_counts(base)
     ranked = ranked_score_counts(base)
     num = ranked.groupBy("run_id").agg(_auc_sum(F.col("pos"), F.col("neg"), F.col("neg_below")).alias("num"))
@@ -115,7 +116,7 @@ def auc_from_scores(scores: DataFrame) -> DataFrame:
     return out.select("run_id", "rows", "positives", "negatives", _defined(auc).alias("auc_roc"))
 
 
-def binned_auc(scores: DataFrame, max_bins: int = MAX_BINS) -> DataFrame:
+def binned_auc(scores: DataFrame, max_bins: int = MAX_BINS, key=KEY) -> DataFrame:
     """ROC AUC per run from a curve of at most ``max_bins`` score thresholds.
 
     A run's distinct scores, in descending order, are cut into consecutive
@@ -123,7 +124,7 @@ def binned_auc(scores: DataFrame, max_bins: int = MAX_BINS) -> DataFrame:
     With at most ``max_bins`` distinct scores every score is a point and the
     result is exact.
     """
-    base = scored_base(scores)
+    base = scored_base(scores, key)
     counts = run_counts(base)
     ranked = ranked_score_counts(base)
     # Distinct scores per run come from a grouped count, not a window over rows.
@@ -139,9 +140,9 @@ def binned_auc(scores: DataFrame, max_bins: int = MAX_BINS) -> DataFrame:
     return out.select("run_id", _defined(auc).alias("auc_roc_approx"))
 
 
-def auc_from_predictions(scores: DataFrame) -> DataFrame:
+def auc_from_predictions(scores: DataFrame, key=KEY) -> DataFrame:
     """ROC AUC of hard predictions per run: (TPR + TNR) / 2."""
-    base = scored_base(scores)
+    base = scored_base(scores, key)
     agg = base.groupBy("run_id").agg(
         F.count_if(F.col("label") == 1.0).alias("positives"),
         F.count_if(F.col("label") == 0.0).alias("negatives"),
@@ -154,7 +155,7 @@ def auc_from_predictions(scores: DataFrame) -> DataFrame:
     return agg.select("run_id", tpr.alias("tpr"), tnr.alias("tnr"), ((tpr + tnr) / 2).alias("auc_roc_hard"))
 
 
-def confusion_matrix(scores: DataFrame, with_empty: bool = True) -> DataFrame:
+def confusion_matrix(scores: DataFrame, with_empty: bool = True, key=KEY) -> DataFrame:
     """Counts per run, label and prediction.
 
     With ``with_empty`` every (label, prediction) pair of the run's classes
@@ -162,7 +163,7 @@ def confusion_matrix(scores: DataFrame, with_empty: bool = True) -> DataFrame:
     values among its labels and predictions, so the added cells number at
     most classes squared per run.
     """
-    base = scored_base(scores)
+    base = scored_base(scores, key)
     counts = base.groupBy("run_id", "label", "prediction").agg(F.count(F.lit(1)).alias("count"))
     if not with_empty:
         return counts
@@ -174,13 +175,13 @@ def confusion_matrix(scores: DataFrame, with_empty: bool = True) -> DataFrame:
         "run_id", "label", "prediction", F.coalesce(F.col("count"), F.lit(0)).alias("count"))
 
 
-def regression_metrics(scores: DataFrame) -> DataFrame:
+def regression_metrics(scores: DataFrame, key=KEY) -> DataFrame:
     """MSE, MAE, RMSE, R squared and explained variance of prediction on label.
 
     Explained variance is the mean of (prediction - mean label)^2, not a
     ratio.  R squared is null when every label of the run is equal.
     """
-    base = scored_base(scores)
+    base = scored_base(scores, key)
     y, p = F.col("label"), F.col("prediction")
     agg = base.groupBy("run_id").agg(
         F.avg(F.pow(p - y, 2)).alias("mse"),
