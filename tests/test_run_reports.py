@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from airlens.operators import metrics
 from airlens.plans import run_reports as rr
-from conftest import oracle_check
+from oracle import oracle_check
 
 ORACLE_CASES = [
     (rr.scored_rows_dedup, rr.SCORED_ROWS_DEDUP_SQL),

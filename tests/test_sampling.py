@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airlens.operators import sampling
 from airlens.plans import sampling_reports as sr
-from conftest import oracle_check
+from oracle import oracle_check
 
 ORACLE_CASES = [
     (sr.train_test_split, sr.TRAIN_TEST_SPLIT_SQL),
