@@ -197,6 +197,6 @@ FROM d GROUP BY run_id, candidate_id, max_bins, max_depth, num_trees, impurity""
 
 BEST_CV_CANDIDATE_SQL = f"""
 WITH s AS ({CV_CANDIDATE_SUMMARY_SQL}),
-r AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY mean_metric DESC, candidate_id) AS k
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY round(mean_metric, 10) DESC, candidate_id) AS k
       FROM s WHERE mean_metric IS NOT NULL)
 SELECT run_id, candidate_id, max_bins, max_depth, num_trees, impurity, mean_metric, folds FROM r WHERE k = 1"""
