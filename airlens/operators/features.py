@@ -40,6 +40,11 @@ def class_frequencies(rows: DataFrame, class_col: str = "label") -> DataFrame:
     window runs over the distinct class values only, never over rows.
     """
     counts = rows.groupBy(class_col).agg(F.count(F.lit(1)).alias("rows"))
+    return class_frequencies_from_counts(counts, class_col)
+
+
+def class_frequencies_from_counts(counts: DataFrame, class_col: str = "label") -> DataFrame:
+    """Frequency indexes from a (class value, rows) table with one row per value."""
     order = Window.orderBy(F.desc("rows"), F.col(class_col).cast("string"))
     return counts.select(
         class_col, "rows", (F.row_number().over(order) - 1).cast("double").alias("index"))

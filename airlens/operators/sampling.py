@@ -49,11 +49,14 @@ def poisson_copies(rows: DataFrame, fraction: float, seed: int, keys=LINE_KEY,
     """Sample with replacement: each row appears k ~ Poisson(fraction) times.
 
     Adds ``copy`` = 1..k; rows with k = 0 are absent.  k depends only on
-    (seed, purpose, key), so any partitioning gives the same rows.
+    (seed, purpose, key), so any partitioning gives the same rows.  The draw
+    is computed once per row and the copies come from a generator, so no
+    filter can carry the draw's expression into each branch of the CDF.
     """
-    k = poisson_count(uniform(seed, purpose, *[F.col(c) for c in keys]), fraction)
-    counted = rows.withColumn("_k", k).where(F.col("_k") > 0)
-    return counted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_k")))).drop("_k")
+    drawn = rows.withColumn("_u", uniform(seed, purpose, *[F.col(c) for c in keys]))
+    k = poisson_count(F.col("_u"), fraction)
+    copies = drawn.select(*rows.columns, F.posexplode(F.array_repeat(F.lit(True), k)).alias("_pos", "_x"))
+    return copies.withColumn("copy", F.col("_pos") + 1).drop("_pos", "_x")
 
 
 def class_counts(indexed: DataFrame, index_col: str = "index") -> tuple[int, int]:
@@ -70,11 +73,15 @@ def rebalance(indexed: DataFrame, seed: int, index_col: str = "index", fraction:
     The index-0 sampling rate defaults to n1 / (n0 + n1), the share of the
     rarer class; pass ``fraction`` to choose another rate (n1 / n0 gives
     equal classes on average).  Rows with index 2 or more are dropped.
-    Adds ``copy`` (1-based).
+    Adds ``copy`` (1-based).  One pass: each row gets its copy count (1,
+    a Poisson draw, or 0) and a generator emits the copies.
     """
     if fraction is None:
         n0, n1 = class_counts(indexed, index_col)
         fraction = n1 / (n0 + n1) if n0 + n1 else 0.0
-    rare = indexed.where(F.col(index_col) == 1).withColumn("copy", F.lit(1))
-    common = poisson_copies(indexed.where(F.col(index_col) == 0), fraction, seed, keys, purpose="rebalance")
-    return rare.unionByName(common)
+    drawn = indexed.withColumn("_u", uniform(seed, "rebalance", *[F.col(c) for c in keys]))
+    k = (F.when(F.col(index_col) == 1, F.lit(1))
+         .when(F.col(index_col) == 0, poisson_count(F.col("_u"), fraction))
+         .otherwise(F.lit(0)))
+    copies = drawn.select(*indexed.columns, F.posexplode(F.array_repeat(F.lit(True), k)).alias("_pos", "_x"))
+    return copies.withColumn("copy", F.col("_pos") + 1).drop("_pos", "_x")

@@ -48,13 +48,13 @@ def class_rebalance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows per split side and class index."""
+    """Rows per split side and class index, from one pass over the file."""
     rows = _resp(spark, tables_dir, keys=True)
-    freq = feat.class_frequencies(rows, "label").select("label", "index")
     sided = sampling.assign_split(rows, MORTALITY_TRAIN_FRACTION, SPLIT_SEED)
-    # Count per (side, class value) first; the index table has one row per class value.
+    # One row per (side, class value); the class index is ranked from the same counts.
     counted = sided.groupBy("split", "label").agg(F.count(F.lit(1)).alias("rows"))
-    joined = counted.join(freq, "label")
+    freq = feat.class_frequencies_from_counts(counted.groupBy("label").agg(F.sum("rows").alias("rows")), "label")
+    joined = counted.join(freq.select("label", "index"), "label")
     return joined.groupBy("split", "index").agg(F.sum("rows").alias("rows"))
 
 
