@@ -4,8 +4,11 @@ Input is a scored-rows table: run_id, county_id, yr, label, raw_prediction,
 probability, prediction.  Retried writes leave exact copies of some rows, so
 every metric first reduces the rows to one per (run_id, county_id, yr).
 
-ROC AUC is computed exactly and fully distributed: rows are first reduced to
-one row per (run, distinct score), then range-partitioned on (run, score).
+The full table is read once: distinct rows are counted per (run, label,
+prediction, score) and that small table is checkpointed; every metric is a
+function of these counts.  ROC AUC is computed exactly and fully distributed:
+the counts are reduced to one row per (run, distinct score), then
+range-partitioned on (run, score).
 Each partition computes running counts for its slice; a small table of
 per-partition totals turns those into run-wide running counts.  No run,
 however large, is ever gathered into a single task.
@@ -16,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airlens.session import shared_folder
+
 KEY = ("run_id", "county_id", "yr")
 MAX_BINS = 1000
 
@@ -44,26 +49,48 @@ def scored_base(scores: DataFrame, key=KEY) -> DataFrame:
     ).distinct()
 
 
-def run_counts(base: DataFrame) -> DataFrame:
+def score_cells(scores: DataFrame, key=KEY) -> DataFrame:
+    """Distinct scored rows counted per (run, label, prediction, score, classes).
+
+    Every metric below is a function of these counts, so the full table is
+    read, deduplicated and reduced once; the result is small (per run: the
+    classes squared times the distinct scores).
+    """
+    return scored_base(scores, key).groupBy("run_id", "label", "prediction", "score", "n_prob").agg(
+        F.count(F.lit(1)).alias("n"))
+
+
+def reduced_cells(scores: DataFrame, key=KEY) -> DataFrame:
+    """``score_cells`` written once to the shared checkpoint folder.
+
+    The metrics read the reduced table in several branches; checkpointing it
+    keeps each branch from repeating the scan and the deduplication, and the
+    written copy survives the loss of an executor.
+    """
+    shared_folder(scores.sparkSession)
+    return score_cells(scores, key).checkpoint(eager=True)
+
+
+def run_counts(cells: DataFrame) -> DataFrame:
     """Per run: rows, positives, negatives and whether the run is binary."""
     is_binary = F.col("label").isin(0.0, 1.0) & (F.col("n_prob") == 2)
-    return base.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("label") == 1.0).alias("positives"),
-        F.count_if(F.col("label") == 0.0).alias("negatives"),
+    return cells.groupBy("run_id").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("label") == 1.0, F.col("n")).otherwise(0)).alias("positives"),
+        F.sum(F.when(F.col("label") == 0.0, F.col("n")).otherwise(0)).alias("negatives"),
         F.bool_and(is_binary).alias("is_binary"),
     )
 
 
-def ranked_score_counts(base: DataFrame) -> DataFrame:
+def ranked_score_counts(cells: DataFrame) -> DataFrame:
     """One row per (run, distinct score) with run-wide running counts.
 
     Columns: run_id, score, pos, neg, neg_below (negatives of the run with a
     lower score), rank (number of distinct scores of the run below this one).
     """
-    per_score = base.where(F.col("score").isNotNull()).groupBy("run_id", "score").agg(
-        F.count_if(F.col("label") == 1.0).alias("pos"),
-        F.count_if(F.col("label") == 0.0).alias("neg"),
+    per_score = cells.where(F.col("score").isNotNull()).groupBy("run_id", "score").agg(
+        F.sum(F.when(F.col("label") == 1.0, F.col("n")).otherwise(0)).alias("pos"),
+        F.sum(F.when(F.col("label") == 0.0, F.col("n")).otherwise(0)).alias("neg"),
     )
     # Contiguous, ordered slices of (run, score); the partition index names the slice.
     sliced = per_score.repartitionByRange("run_id", "score").withColumn("blk", F.spark_partition_id())
@@ -107,13 +134,18 @@ def auc_from_scores(scores: DataFrame, key=KEY) -> DataFrame:
     Columns: run_id, rows, positives, negatives, auc_roc (null unless the
     run is binary and has both classes).
     """
-    base = scored_base(scores, key)
-    counts = run_counts(base)
-    ranked = ranked_score_counts(base)
+    return auc_from_cells(reduced_cells(scores, key))
+
+
+def auc_from_cells(cells: DataFrame) -> DataFrame:
+    counts = run_counts(cells)
+    ranked = ranked_score_counts(cells)
     num = ranked.groupBy("run_id").agg(_auc_sum(F.col("pos"), F.col("neg"), F.col("neg_below")).alias("num"))
     out = counts.join(num, "run_id", "left")
     auc = F.col("num") / (F.col("positives").cast("double") * F.col("negatives"))
-    return out.select("run_id", "rows", "positives", "negatives", _defined(auc).alias("auc_roc"))
+    return out.select("run_id", F.col("rows").cast("bigint").alias("rows"),
+                      F.col("positives").cast("bigint").alias("positives"),
+                      F.col("negatives").cast("bigint").alias("negatives"), _defined(auc).alias("auc_roc"))
 
 
 def binned_auc(scores: DataFrame, max_bins: int = MAX_BINS, key=KEY) -> DataFrame:
@@ -124,9 +156,9 @@ def binned_auc(scores: DataFrame, max_bins: int = MAX_BINS, key=KEY) -> DataFram
     With at most ``max_bins`` distinct scores every score is a point and the
     result is exact.
     """
-    base = scored_base(scores, key)
-    counts = run_counts(base)
-    ranked = ranked_score_counts(base)
+    cells = reduced_cells(scores, key)
+    counts = run_counts(cells)
+    ranked = ranked_score_counts(cells)
     # Distinct scores per run come from a grouped count, not a window over rows.
     n_scores = ranked.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"))
     g = F.ceil(F.col("n") / F.lit(float(max_bins)))
@@ -142,13 +174,15 @@ def binned_auc(scores: DataFrame, max_bins: int = MAX_BINS, key=KEY) -> DataFram
 
 def auc_from_predictions(scores: DataFrame, key=KEY) -> DataFrame:
     """ROC AUC of hard predictions per run: (TPR + TNR) / 2."""
-    base = scored_base(scores, key)
-    agg = base.groupBy("run_id").agg(
-        F.count_if(F.col("label") == 1.0).alias("positives"),
-        F.count_if(F.col("label") == 0.0).alias("negatives"),
-        F.count_if((F.col("label") == 1.0) & (F.col("prediction") == 1.0)).alias("tp"),
-        F.count_if((F.col("label") == 0.0) & (F.col("prediction") == 0.0)).alias("tn"),
-        F.bool_and(F.col("label").isin(0.0, 1.0) & (F.col("n_prob") == 2)).alias("is_binary"),
+    cells = score_cells(scores, key)
+    n = F.col("n")
+    y, p = F.col("label"), F.col("prediction")
+    agg = cells.groupBy("run_id").agg(
+        F.sum(F.when(y == 1.0, n).otherwise(0)).alias("positives"),
+        F.sum(F.when(y == 0.0, n).otherwise(0)).alias("negatives"),
+        F.sum(F.when((y == 1.0) & (p == 1.0), n).otherwise(0)).alias("tp"),
+        F.sum(F.when((y == 0.0) & (p == 0.0), n).otherwise(0)).alias("tn"),
+        F.bool_and(y.isin(0.0, 1.0) & (F.col("n_prob") == 2)).alias("is_binary"),
     )
     tpr = _defined(F.col("tp") / F.col("positives"))
     tnr = _defined(F.col("tn") / F.col("negatives"))
@@ -163,16 +197,16 @@ def confusion_matrix(scores: DataFrame, with_empty: bool = True, key=KEY) -> Dat
     values among its labels and predictions, so the added cells number at
     most classes squared per run.
     """
-    base = scored_base(scores, key)
-    counts = base.groupBy("run_id", "label", "prediction").agg(F.count(F.lit(1)).alias("count"))
+    cells = reduced_cells(scores, key) if with_empty else score_cells(scores, key)
+    counts = cells.groupBy("run_id", "label", "prediction").agg(F.sum("n").alias("count"))
     if not with_empty:
         return counts
     classes = counts.select("run_id", F.col("label").alias("c")).union(
         counts.select("run_id", F.col("prediction").alias("c"))).distinct()
-    cells = classes.alias("a").join(classes.alias("b"), "run_id").select(
+    grid = classes.alias("a").join(classes.alias("b"), "run_id").select(
         "run_id", F.col("a.c").alias("label"), F.col("b.c").alias("prediction"))
-    return cells.join(counts, ["run_id", "label", "prediction"], "left").select(
-        "run_id", "label", "prediction", F.coalesce(F.col("count"), F.lit(0)).alias("count"))
+    return grid.join(counts, ["run_id", "label", "prediction"], "left").select(
+        "run_id", "label", "prediction", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
 
 
 def regression_metrics(scores: DataFrame, key=KEY) -> DataFrame:
@@ -181,26 +215,30 @@ def regression_metrics(scores: DataFrame, key=KEY) -> DataFrame:
     Explained variance is the mean of (prediction - mean label)^2, not a
     ratio.  R squared is null when every label of the run is equal.
     """
-    base = scored_base(scores, key)
-    y, p = F.col("label"), F.col("prediction")
-    agg = base.groupBy("run_id").agg(
-        F.avg(F.pow(p - y, 2)).alias("mse"),
-        F.avg(F.abs(p - y)).alias("mae"),
-        F.var_pop(y).alias("var_y"),
-        F.var_pop(p).alias("var_p"),
-        F.avg(y).alias("mean_y"),
-        F.avg(p).alias("mean_p"),
+    return regression_from_cells(reduced_cells(scores, key))
+
+
+def regression_from_cells(cells: DataFrame) -> DataFrame:
+    """Two passes over the counted cells: run means, then squared deviations."""
+    n, y, p = F.col("n"), F.col("label"), F.col("prediction")
+    means = cells.groupBy("run_id").agg(
+        F.sum("n").alias("total"), (F.sum(n * y) / F.sum("n")).alias("mean_y"))
+    agg = cells.join(means, "run_id").groupBy("run_id", "total").agg(
+        (F.sum(n * F.pow(p - y, 2)) / F.col("total")).alias("mse"),
+        (F.sum(n * F.abs(p - y)) / F.col("total")).alias("mae"),
+        (F.sum(n * F.pow(y - F.col("mean_y"), 2)) / F.col("total")).alias("var_y"),
+        (F.sum(n * F.pow(p - F.col("mean_y"), 2)) / F.col("total")).alias("ev"),
     )
     r2 = F.when(F.col("var_y") > 0, 1 - F.col("mse") / F.col("var_y"))
-    ev = F.col("var_p") + F.pow(F.col("mean_p") - F.col("mean_y"), 2)
     return agg.select("run_id", "mse", "mae", F.sqrt("mse").alias("rmse"), r2.alias("r2"),
-                      ev.alias("explained_variance"))
+                      F.col("ev").alias("explained_variance"))
 
 
 def run_evaluation_report(runs: DataFrame, scores: DataFrame) -> DataFrame:
     """One row per run: its settings with held-out AUC, MSE, R squared and rows."""
-    auc = auc_from_scores(scores).select("run_id", F.col("rows").alias("scored_rows"), "auc_roc")
-    reg = regression_metrics(scores).select("run_id", "mse", "r2")
+    cells = reduced_cells(scores)
+    auc = auc_from_cells(cells).select("run_id", F.col("rows").alias("scored_rows"), "auc_roc")
+    reg = regression_from_cells(cells).select("run_id", "mse", "r2")
     settings = runs.select("run_id", "job", "stage", "impurity", "max_depth", "num_trees", "max_bins")
     joined = settings.join(auc, "run_id", "left").join(reg, "run_id", "left")
     return joined.select(
