@@ -46,6 +46,14 @@ class LabelledLayout:
         return cols
 
 
+# Numeric covariates of the cardiovascular file, at fields 20-38 in this order.
+CARDIO_COVARIATES = (
+    "population", "pct_age_65_plus", "pct_smokers", "pct_obese", "pct_diabetic", "median_income",
+    "pct_uninsured", "pct_rural", "physicians_per_100k", "pct_poverty", "pct_inactive", "pct_high_bp",
+    "pct_college", "unemployment_rate", "pct_black", "pct_hispanic", "pct_white", "median_age", "households",
+)
+FIRST_COVARIATE_FIELD = 20
+
 # Respiratory mortality file: tab separated, quotes have no meaning, class at 21.
 RESP = LabelledLayout("resp", "\t", False, 21, "label")
 # Cardiovascular mortality file: comma separated with CSV quoting, class at 41.

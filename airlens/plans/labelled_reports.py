@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.functions.parsing import CSV_FIELD_PATTERN
-from airlens.layouts import CARDIO, FEATURES, RESP
+from airlens.layouts import CARDIO, CARDIO_COVARIATES, FEATURES, FIRST_COVARIATE_FIELD, RESP
 from airlens.operators import features as feat
 from airlens.operators import profile
 from airlens.session import read_table
@@ -95,6 +95,13 @@ def binary_feature_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.binary_features(_resp(spark, tables_dir))
 
 
+def cardio_covariate_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cardiovascular class, how the 19 numeric covariates are filled and their means."""
+    extra = tuple((name, FIRST_COVARIATE_FIELD + i) for i, name in enumerate(CARDIO_COVARIATES))
+    rows = parse_cardio(read_table(spark, tables_dir, "cardio_lines"), extra=extra)
+    return profile.covariate_profile(rows, CARDIO_COVARIATES, "mortalityclass")
+
+
 def class_counts_minority_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per indexed cardiovascular class and the share of index 1."""
     freq = feat.class_frequencies(_cardio(spark, tables_dir), "mortalityclass")
@@ -268,3 +275,21 @@ SELECT source, path, line_no, 'not_number', CAST(pos AS INTEGER)
 FROM (SELECT *, unnest(list_concat(range(5, 20), [cls])) AS pos FROM k
       WHERE NOT blank AND NOT header AND NOT short)
 WHERE NOT regexp_full_match(trim(f[pos + 1], {_WS}), '{_DECIMAL_RE2}')"""
+
+CARDIO_COVARIATE_PROFILE_SQL = f"""WITH {CARDIO_ROWS_SQL},
+kept AS (
+  SELECT t.f, r.mortalityclass FROM cardio_tok t JOIN cardio_rows r ON t.path = r.path AND t.line_no = r.line_no
+),
+long AS (
+  SELECT mortalityclass, u.covariate, u.position, trim(f[{FIRST_COVARIATE_FIELD + 1} + u.position], {_WS}) AS text
+  FROM kept, LATERAL (SELECT unnest([{", ".join(f"'{c}'" for c in CARDIO_COVARIATES)}]) AS covariate,
+                             unnest(range(0, {len(CARDIO_COVARIATES)})) AS position) u
+),
+v AS (
+  SELECT *, CASE WHEN regexp_full_match(text, '{_DECIMAL_RE2}') THEN CAST(text AS DOUBLE) END AS value FROM long
+)
+SELECT mortalityclass, covariate, CAST(position AS INTEGER) AS position, count(value) AS present,
+       count_if(text IS NULL OR text IN ('', 'NA')) AS missing,
+       count_if(NOT (text IS NULL OR text IN ('', 'NA')) AND value IS NULL) AS invalid,
+       avg(value) AS mean, min(value) AS min, max(value) AS max
+FROM v GROUP BY mortalityclass, covariate, position"""

@@ -80,11 +80,14 @@ def _keep_or_fail(layout: LabelledLayout) -> Column:
     )
 
 
-def parse_labelled(lines: DataFrame, layout: LabelledLayout, keys: bool = False) -> DataFrame:
+def parse_labelled(lines: DataFrame, layout: LabelledLayout, keys: bool = False,
+                   extra: tuple[tuple[str, int], ...] = ()) -> DataFrame:
     """Typed rows ``(path, line_no, <class>, 15 features)`` of a lines table.
 
     With ``keys=True`` the county id (field 0) and year (field 3) are added as
     integers; a line where either is not an integer fails the query.
+    ``extra`` names further (column, offset) fields, added as trimmed text
+    (null when the line is shorter); they are never checked.
     """
     f = F.col("_f")
     values = [decimal_or_null(field_at(f, off)).alias(name) for name, off in layout.used_fields()]
@@ -93,6 +96,7 @@ def parse_labelled(lines: DataFrame, layout: LabelledLayout, keys: bool = False)
     kept = tok.where(_keep_or_fail(layout))
     cols = [F.col("path"), F.col("line_no").cast("bigint").alias("line_no")]
     cols += [F.col(f"_v.{name}").alias(name) for name, _ in layout.used_fields()]
+    cols += [trim_ws(field_at(f, off)).alias(name) for name, off in extra]
     if keys:
         where = F.format_string("%s line %d", F.col("path"), F.col("line_no"))
         for name, off, typ in (("county_id", COUNTY_FIELD, "bigint"), ("year", YEAR_FIELD, "int")):
@@ -110,8 +114,8 @@ def parse_resp(lines: DataFrame, keys: bool = False) -> DataFrame:
     return parse_labelled(lines, RESP, keys)
 
 
-def parse_cardio(lines: DataFrame, keys: bool = False) -> DataFrame:
-    return parse_labelled(lines, CARDIO, keys)
+def parse_cardio(lines: DataFrame, keys: bool = False, extra: tuple[tuple[str, int], ...] = ()) -> DataFrame:
+    return parse_labelled(lines, CARDIO, keys, extra)
 
 
 def line_findings(lines: DataFrame, layout: LabelledLayout) -> DataFrame:
