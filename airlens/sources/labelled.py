@@ -131,10 +131,9 @@ def line_findings(lines: DataFrame, layout: LabelledLayout) -> DataFrame:
     blank = is_blank(F.col("line"))
     header = ~blank & _is_header(f)
     short = ~blank & ~header & (n < layout.min_fields)
-    bad_fields = F.filter(
-        F.array(*[F.lit(off) for _, off in layout.used_fields()]),
-        lambda off: decimal_or_null(F.get(f, off)).isNull(),
-    )
+    bad_fields = F.array_compact(F.array(*[
+        F.when(decimal_or_null(field_at(f, off)).isNull(), F.lit(off)) for _, off in layout.used_fields()
+    ]))
     null_int = F.lit(None).cast("int")
     findings = F.when(blank, F.array(F.struct(F.lit("blank").alias("problem"), null_int.alias("field")))) \
         .when(header, F.array(F.struct(F.lit("header").alias("problem"), null_int.alias("field")))) \
