@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from airlens.operators import metrics
 from airlens.plans import run_reports as rr
