@@ -71,12 +71,15 @@ class ForestPreset:
     min_instances_per_node: int = 1
     feature_subset: str = "sqrt"  # 4 of the 15 features per node
     seed: int = 5043
+    # Keep each row's current node between tree levels instead of sending the
+    # trees to every task; the same trees come out, deep ones sooner.
+    cache_node_ids: bool = True
 
     def as_params(self) -> dict:
         return dict(
             impurity=self.impurity, maxDepth=self.max_depth, numTrees=self.num_trees,
             maxBins=self.max_bins, minInstancesPerNode=self.min_instances_per_node,
-            featureSubsetStrategy=self.feature_subset, seed=self.seed,
+            featureSubsetStrategy=self.feature_subset, seed=self.seed, cacheNodeIds=self.cache_node_ids,
         )
 
 
