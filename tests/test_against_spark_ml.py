@@ -32,7 +32,8 @@ def test_auc_and_regression_match_evaluators(spark, sf001):
             continue
         ev = BinaryClassificationEvaluator(rawPredictionCol="prob", labelCol="label", numBins=0)
         assert value == pytest.approx(ev.evaluate(rows), abs=1e-9)
-        for metric, col in (("mse", "mse"), ("mae", "mae"), ("rmse", "rmse"), ("r2", "r2"), ("var", "explained_variance")):
+        pairs = (("mse", "mse"), ("mae", "mae"), ("rmse", "rmse"), ("r2", "r2"), ("var", "explained_variance"))
+        for metric, col in pairs:
             re = RegressionEvaluator(predictionCol="prediction", labelCol="label", metricName=metric)
             assert getattr(reg[run_id], col) == pytest.approx(re.evaluate(rows), abs=1e-9)
         checked += 1
