@@ -57,9 +57,13 @@ def _first_problem(layout: LabelledLayout) -> Column:
                F.lit(f"column {name} (field {offset}) is empty or not a number"))
         for name, offset in layout.used_fields()
     ]))
+    first_missing = None
+    for name, offset in sorted(layout.used_fields(), key=lambda x: x[1]):
+        msg = F.lit(f"column {name} (field {offset}) is missing")
+        first_missing = F.when(n <= offset, msg) if first_missing is None else first_missing.when(n <= offset, msg)
     return F.when(
         n < layout.min_fields,
-        F.format_string("has %d fields, at least %d are needed", n, F.lit(layout.min_fields)),
+        F.format_string("has %d fields, at least %d are needed: %s", n, F.lit(layout.min_fields), first_missing),
     ).otherwise(F.get(bad, 0))
 
 
