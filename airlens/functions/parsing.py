@@ -36,13 +36,18 @@ def is_blank(c: Column) -> Column:
     return trim_ws(c) == F.lit("")
 
 
+def csv_raw_fields(line: Column) -> Column:
+    """Split on commas outside double quotes, keeping each field's quotes."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
+
+
 def csv_fields(line: Column) -> Column:
     """Split on commas outside double quotes; unquote quoted fields.
 
     Enclosing quotes are removed and a doubled quote inside becomes one quote,
     so a quoted name containing commas stays one field.
     """
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
+    raw = csv_raw_fields(line)
     return F.transform(
         raw,
         lambda x: F.when(
