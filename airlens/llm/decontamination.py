@@ -19,7 +19,9 @@ import itertools
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,6 +92,7 @@ class Items:
     """Benchmark items prepared for the search; small enough to travel with each task."""
 
     def __init__(self, rows: list[tuple[int, str]]):
+        # Items without enough words leave nothing to search for.
         words = [(item, word_hashes(plain_words(text))) for item, text in rows]
         self.items = [(item, w, int(EDIT_SHARE * len(w))) for item, w in words if len(w) >= FEWEST_WORDS]
         self.longest = max((len(w) + k for _, w, k in self.items), default=0)
@@ -164,7 +167,7 @@ class Items:
                 parts += [words, np.zeros(self.steps, np.uint64)]
                 starts.append(windows + at)
                 at += len(words) + self.steps
-        if not starts:
+        if not starts or not self.items:
             return []
         words, starts = np.concatenate(parts), np.concatenate(starts)
         candidates: dict[tuple[int, int], set[int]] = {}
@@ -196,6 +199,17 @@ class Items:
         return sorted(found)
 
 
+def item_passes(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """The benchmark's items, prepared, in parts small enough to travel with each task."""
+    spark = benchmark.sparkSession
+    items = stored(benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias(
+        "text")).where("text is not null").distinct(), "benchmark-items")
+    passes = -(-items.count() // ITEMS_PER_PASS)
+    for number in range(passes):
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()
+        yield spark.sparkContext.broadcast(Items([(r["item_id"], r["text"]) for r in chosen]))
+
+
 def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, edits, end_word: each benchmark item found in each document.
 
@@ -203,34 +217,32 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     words take no part, nor do null texts.  Repeated document rows are reported
     each time.  Without documents or items the result is empty.
     """
-    items = stored(benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias(
-        "text")).where("text is not null").distinct(), "benchmark-items")
-    passes = -(-items.count() // ITEMS_PER_PASS)
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    shape = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id long, edits long, end_word long"
     names = ["doc_id", "item_id", "edits", "end_word"]
-
-    def one_pass(number: int) -> DataFrame:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()
-        prepared = docs.sparkSession.sparkContext.broadcast(Items([(r["item_id"], r["text"]) for r in chosen]))
-
-        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    result = docs.sparkSession.createDataFrame([], shape)
+    for items in item_passes(benchmark):
+        def find(batches: Iterator[pa.RecordBatch], items: Broadcast = items) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = prepared.value.leaks(batch.column(1).to_pylist()) if prepared.value.items else []
-                columns = list(zip(*found)) or [()] * 4
+                columns = list(zip(*items.value.leaks(batch.column(1).to_pylist()))) or [()] * 4
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(columns[0], pa.int64())),
                      *(pa.array(c, pa.int64()) for c in columns[1:])], names)
 
-        return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
-            find, f"doc_id {id_type}, item_id long, edits long, end_word long")
-
-    result = one_pass(0) if passes else docs.sparkSession.createDataFrame(
-        [], f"doc_id {id_type}, item_id long, edits long, end_word long")
-    for number in range(1, passes):
-        result = result.unionByName(one_pass(number))
+        result = result.unionByName(docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(find, shape))
     return result
 
 
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text holds no benchmark item, with all their columns."""
+    for items in item_passes(benchmark):
+        def clean(texts: pd.Series, items: Broadcast = items) -> pd.Series:
+            leaked = {leak[0] for leak in items.value.leaks(texts.tolist())}
+            return pd.Series([i not in leaked for i in range(len(texts))], dtype="bool")
+
+        docs = docs.where(F.pandas_udf(clean, "boolean")(F.col("text").cast("string")))
+    return docs
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages in all documents."""
     return leaked_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

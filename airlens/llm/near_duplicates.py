@@ -171,6 +171,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     return grouped.join(ids, "root").select("doc_id", "key", "group_id")
 
 
+def one_of_each_group(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: the document with the smallest doc_id of each group stays."""
+    groups = near_duplicate_groups(docs, similarity).withColumn("by_key", F.when(F.col("group_id").isNull(), F.col("key")))
+    kept = groups.groupBy("group_id", "by_key").agg(F.min(F.struct("doc_id", "key")).alias("kept")).select("kept")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    rows = docs.select(F.struct("*").alias("row"), F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.unhex(F.md5(text)).alias("key")).alias("kept"))
+    # Repeated rows are one document.
+    return rows.join(kept, "kept", "left_semi").groupBy("kept").agg(F.first("row").alias("row")).select("row.*")
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents")).select("doc_id", "group_id")

@@ -13,11 +13,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,26 +128,21 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) ->
     return fit_toxicity((r["text"], r["toxic"]) for r in pairs.toLocalIterator())
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The columns of ``docs`` that are named doc_id and text, with each text's score from 0 to 1.
+def toxicity_score(model: ToxicityModel, text: Column) -> Column:
+    """Score of each whole text from 0 to 1.
 
     Null and empty texts get the score of a text without any telling word.
     """
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.score(t) for t in texts], dtype="float64")
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = pa.array([model.score(t) for t in batch.column(1).to_pylist()], pa.float64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), scores], ["doc_id", "score"])
-
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
-        score, f"doc_id {id_type}, score double")
+    return F.pandas_udf(score, "double")(text.cast("string"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, by a model that never saw the held-out third."""
     docs = read_table(spark, tables_dir, "documents")
     model = train_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    return score_toxicity(docs, model).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
-        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+    return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
+                       toxicity_score(model, F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
