@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.llm.common import stored
@@ -234,12 +234,15 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text holds no benchmark item, with all their columns."""
-    for items in item_passes(benchmark):
-        def clean(texts: pd.Series, items: Broadcast = items) -> pd.Series:
+    def is_clean(items: Broadcast) -> Column:
+        def clean(texts: pd.Series) -> pd.Series:
             leaked = {leak[0] for leak in items.value.leaks(texts.tolist())}
             return pd.Series([i not in leaked for i in range(len(texts))], dtype="bool")
 
-        docs = docs.where(F.pandas_udf(clean, "boolean")(F.col("text").cast("string")))
+        return F.pandas_udf(clean, "boolean")(F.col("text").cast("string"))
+
+    for items in item_passes(benchmark):
+        docs = docs.where(is_clean(items))
     return docs
 
 
