@@ -1,7 +1,7 @@
 """Web archives: write pages as WARC records, read them back, merge their index.
 
-Records are written by Spark's text writer, one row per record, into ordinary
-uncompressed WARC/1.1 files in the shared folder.  Payloads seen before are
+Records are written by Spark's text writer, one row per record, into gzipped
+WARC/1.1 files in the shared folder.  Payloads seen before are
 written as revisit records without the payload.  Reading parses each archive in
 one task and sorts its captures by URL key and time; these sorted runs are cut at
 common boundaries, and each key range merges its slices of all runs through a
@@ -11,6 +11,7 @@ loser tree.  The ranges in order form one capture history of all archives.
 from __future__ import annotations
 
 import bisect
+import gzip
 import re
 from collections.abc import Iterator
 from urllib.parse import urlsplit
@@ -77,7 +78,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(block).cast("string"), F.lit(RECORD_END), block)
     rows.join(repeated, "digest", "left").select(record.alias("value")).write.option("lineSep", RECORD_END).option(
-        "maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(folder)
+        "maxRecordsPerFile", RECORDS_PER_ARCHIVE).option("compression", "gzip").text(folder)
 
 
 def url_key(url: str) -> str:
@@ -92,7 +93,7 @@ def url_key(url: str) -> str:
 
 
 def read_records(content: bytes) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
-    """Offset, length, headers and block of each record of an uncompressed archive."""
+    """Offset, length, headers and block of each record of an unpacked archive."""
     at = 0
     while at < len(content):
         end = content.index(b"\r\n\r\n", at)
@@ -153,7 +154,7 @@ def capture_history(archives: DataFrame, boundaries: list[tuple[str, str, int]])
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                run = sorted((capture(path, *record) for record in read_records(content)), key=order)
+                run = sorted((capture(path, *record) for record in read_records(gzip.decompress(content))), key=order)
                 keys = [order(entry)[:3] for entry in run]
                 cuts = [0, *(bisect.bisect_left(keys, b) for b in boundaries), len(run)]
                 slices = [(i, run[a:b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
