@@ -9,8 +9,8 @@ bucket; within buckets the multisets themselves are compared.
 
 No bucket is expanded into all its pairs.  The member that most others agree with
 is compared with every other; what that links needs no further comparison.  Then
-the next member is taken, until no bucket holds two members of different groups
-that have not been compared.
+the next members are taken, more in every round, until no bucket holds two members
+of different groups that have not been compared.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ from airlens.session import read_table
 SIMILARITY = 0.8
 #: Sixteen bands of four registers find a pair of similarity 0.8 with probability 0.9998.
 REGISTERS, ROWS_PER_BAND = 64, 4
-#: Comparisons with leading members that a small bucket gets at once; twelve members are compared in full.
-LEADING = 12
+#: Comparisons that every bucket gets in the first round, and how many times more in each later one.
+COMPARISONS, GROWTH = 144, 8
 
 
 def unit(h: np.ndarray) -> np.ndarray:
@@ -146,11 +146,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     wanted = docs.select(F.unhex(F.md5(text)).alias("key"), text.alias("text")).join(standing.select("key"), "key", "left_semi")
     bags = stored(wanted.dropDuplicates(["key"]).mapInArrow(bag_type, "key binary, bag binary"), "bags")
     waiting = stored(members.join(standing, "key").select("bucket", "key", "n", "standing", F.col("key").alias("root")), "waiting")
-    links = None
+    links, comparisons = None, COMPARISONS
     while not waiting.isEmpty():
         by_standing = Window.partitionBy("bucket").orderBy(F.desc("standing"), "key")
-        leaders = waiting.withColumn("place", F.row_number().over(by_standing)).where(F.col("place") <= LEADING).where(
-            F.col("place") <= F.greatest(F.lit(1), F.floor(LEADING * LEADING / F.col("n"))))
+        leaders = waiting.withColumn("place", F.row_number().over(by_standing)).where(F.col("place") <= comparisons // 2).where(
+            F.col("place") <= F.greatest(F.lit(1), F.floor(comparisons / F.col("n"))))
+        comparisons *= GROWTH
         leaders = stored(leaders.select("bucket", F.col("key").alias("leader"), F.col("root").alias("leader_root")), "leaders")
         pairs = waiting.join(leaders, "bucket").where("root != leader_root").select(
             F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
@@ -158,11 +159,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
         links = found if links is None else links.unionByName(found)
         roots = components(links)
         # Leaders have been compared with their whole bucket; a bucket of one group is done.
-        rest = waiting.drop("root").join(
+        rest = waiting.drop("root", "n").join(
             leaders.select("bucket", F.col("leader").alias("key")), ["bucket", "key"], "left_anti").join(
             roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
-        open_buckets = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        waiting = stored(rest.join(open_buckets.select("bucket"), "bucket", "left_semi").select(waiting.columns), "waiting")
+        open_buckets = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n")).where("low != high").select("bucket", "n")
+        waiting = stored(rest.join(open_buckets, "bucket").select(waiting.columns), "waiting")
     if links is None:
         grouped = sketched.select("doc_id", "key", F.col("key").alias("root"))
     else:
