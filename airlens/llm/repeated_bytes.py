@@ -29,7 +29,7 @@ from airlens.session import read_table
 LENGTH, ANCHOR = 200, 50
 REACH = LENGTH - ANCHOR
 #: Bytes that one suffix array covers, and occurrences from which an anchor is split by its nearer surroundings.
-SORTED_BYTES, FREQUENT = 1_000_000, 5_000
+SORTED_BYTES, FREQUENT = 500_000, 5_000
 #: Bytes of a text searched for anchors at a time.
 SEGMENT = 1 << 20
 
@@ -161,21 +161,28 @@ def repeated_parts(texts: DataFrame) -> DataFrame:
                      pa.array(around, pa.binary())], ["key", "route", "begin", "around"])
 
     def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def compared(rows: list[tuple]) -> pa.RecordBatch:
-            number = {key: i for i, key in enumerate({r[0] for r in rows})}
-            found = repeated_stretches([r[3] for r in rows], np.array([number[r[0]] for r in rows]), np.array([r[2] for r in rows]))
+        def compared(places: dict[bytes, list[tuple]]) -> pa.RecordBatch:
+            """Surroundings found at several places are repeated as a whole; one of them stands for all in the suffix array."""
+            texts = list(places)
+            number = {key: i for i, key in enumerate({p[0] for own in places.values() for p in own})}
+            found = repeated_stretches(texts, np.array([number[places[t][0][0]] for t in texts]),
+                                       np.array([places[t][0][1] for t in texts]))
+            rows = [(*places[texts[i]][0], b, e) for i, b, e in found]
+            rows += [(*p, 0, len(t)) for t, own in places.items() if len(own) > 1 and len(t) >= LENGTH for p in own]
             return pa.RecordBatch.from_arrays(
-                [pa.array([rows[i][0] for i, _, _ in found], pa.binary()), pa.array([rows[i][2] + b for i, b, _ in found], pa.int64()),
-                 pa.array([rows[i][2] + e for i, _, e in found], pa.int64())], ["key", "begin", "end"])
+                [pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] + r[2] for r in rows], pa.int64()),
+                 pa.array([r[1] + r[3] for r in rows], pa.int64())], ["key", "begin", "end"])
 
-        waiting, size = [], 0
+        waiting, size, last = {}, 0, None
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if size >= SORTED_BYTES and row[1] != waiting[-1][1]:
-                    yield compared(waiting)
-                    waiting, size = [], 0
-                waiting.append(row)
-                size += len(row[3])
+            for first in range(0, batch.num_rows, 1000):
+                for key, route, begin, around in zip(*(c.to_pylist() for c in batch.slice(first, 1000).columns)):
+                    if size >= SORTED_BYTES and route != last:
+                        yield compared(waiting)
+                        waiting, size = {}, 0
+                    size += 0 if around in waiting else len(around)
+                    waiting.setdefault(around, []).append((key, begin))
+                    last = route
         if waiting:
             yield compared(waiting)
 
