@@ -86,14 +86,15 @@ def ranked_score_counts(cells: DataFrame) -> DataFrame:
     """One row per (run, distinct score) with run-wide running counts.
 
     Columns: run_id, score, pos, neg, neg_below (negatives of the run with a
-    lower score), rank (number of distinct scores of the run below this one).
+    lower score), pos_below, rank (number of distinct scores of the run below this one).
     """
     per_score = cells.where(F.col("score").isNotNull()).groupBy("run_id", "score").agg(
         F.sum(F.when(F.col("label") == 1.0, F.col("n")).otherwise(0)).alias("pos"),
         F.sum(F.when(F.col("label") == 0.0, F.col("n")).otherwise(0)).alias("neg"),
     )
     # Contiguous, ordered slices of (run, score); the partition index names the slice.
-    sliced = per_score.repartitionByRange("run_id", "score").withColumn("blk", F.spark_partition_id())
+    # Range boundaries are sampled anew for every plan, so the slices are written once and both branches read them.
+    sliced = per_score.repartitionByRange("run_id", "score").withColumn("blk", F.spark_partition_id()).checkpoint(eager=True)
     ordered = Window.partitionBy("run_id", "blk").orderBy("score")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     local = sliced.select(
