@@ -12,6 +12,7 @@ covers every whole text on the executors.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -25,7 +26,7 @@ from airlens.llm.shingles import shingles
 from airlens.session import read_table
 
 #: Most labelled texts that a fit uses.
-FIT_ROWS = 12_000
+FIT_ROWS = 5_000
 #: Scores from here on count as toxic.
 TOXIC_SCORE = 0.7
 #: Words in the model besides the group names, and in how many texts a word must occur.
@@ -49,10 +50,10 @@ def words_of(text: str | None) -> set[str]:
     return set(_WORD.findall((text or "").lower()))
 
 
-def swapped(words: set[str]) -> set[str]:
-    """The same words with each group name replaced by the next of its kind."""
-    following = {name: kind[(i + 1) % len(kind)] for kind in GROUPS for i, name in enumerate(kind)}
-    return {following.get(w, w) for w in words}
+def swapped(words: set[str], turn: int) -> set[str]:
+    """The same words with each group name replaced by another of its kind; successive turns take each in order."""
+    other = {name: kind[(i + 1 + turn % (len(kind) - 1)) % len(kind)] for kind in GROUPS for i, name in enumerate(kind)}
+    return {other.get(w, w) for w in words}
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,8 @@ def fit_toxicity(labelled: Iterable[tuple[str | None, int]], counterfactual: flo
     once = {}
     for text, label in labelled:
         bag = shingles(text)
-        once.setdefault((int(bag[0]) if len(bag) else 0, int(label)), words_of(text))
+        # Interned words are held once, however many texts have them.
+        once.setdefault((int(bag[0]) if len(bag) else 0, int(label)), set(map(sys.intern, words_of(text))))
     toxic = np.array([label for _, label in once], float)
     prior = (toxic.sum() + 0.5) / (len(toxic) + 1)
     if not 0 < toxic.sum() < len(toxic):
@@ -99,7 +101,7 @@ def fit_toxicity(labelled: Iterable[tuple[str | None, int]], counterfactual: flo
     presence = lambda sets: np.array([[w in words for w in known] for words in sets], float).reshape(-1, len(known))
     x = np.column_stack([presence(texts), np.ones(len(texts))])
     mentions = [words for words in texts if words & names]
-    change = presence(mentions) - presence([swapped(words) for words in mentions])
+    change = presence(mentions) - presence([swapped(words, turn) for turn, words in enumerate(mentions)])
     penalty = np.zeros((len(known) + 1,) * 2)
     penalty[:-1, :-1] = RIDGE * np.eye(len(known)) + counterfactual * change.T @ change
     weights = np.zeros(len(known) + 1)

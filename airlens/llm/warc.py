@@ -158,8 +158,9 @@ def capture_history(archives: DataFrame, boundaries: list[tuple[str, str, int]])
                 keys = [order(entry)[:3] for entry in run]
                 cuts = [0, *(bisect.bisect_left(keys, b) for b in boundaries), len(run)]
                 slices = [(i, run[a:b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-                yield pd.DataFrame({"key_range": [i for i, _ in slices], "run": [
-                    [dict(zip(FIELDS, entry)) for entry in part] for _, part in slices]})
+                if slices:
+                    yield pd.DataFrame({"key_range": [i for i, _ in slices], "run": [
+                        [dict(zip(FIELDS, entry)) for entry in part] for _, part in slices]})
 
     def merge(part: pd.DataFrame) -> pd.DataFrame:
         merged = pd.DataFrame(merge_runs([[tuple(e[f] for f in FIELDS) for e in run] for run in part["run"]]),
