@@ -100,21 +100,24 @@ def ranked_score_counts(cells: DataFrame) -> DataFrame:
     local = sliced.select(
         "run_id", "score", "pos", "neg", "blk",
         F.coalesce(F.sum("neg").over(before), F.lit(0)).alias("neg_local"),
+        F.coalesce(F.sum("pos").over(before), F.lit(0)).alias("pos_local"),
         (F.row_number().over(ordered) - 1).alias("rank_local"),
     )
     # Per slice totals: at most (slices + runs) rows.
     totals = local.groupBy("run_id", "blk").agg(
-        F.min("score").alias("lo"), F.sum("neg").alias("blk_neg"), F.count(F.lit(1)).alias("blk_n"))
+        F.min("score").alias("lo"), F.sum("neg").alias("blk_neg"), F.sum("pos").alias("blk_pos"), F.count(F.lit(1)).alias("blk_n"))
     prior = Window.partitionBy("run_id").orderBy("lo").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "run_id", "blk",
         F.coalesce(F.sum("blk_neg").over(prior), F.lit(0)).alias("neg_off"),
+        F.coalesce(F.sum("blk_pos").over(prior), F.lit(0)).alias("pos_off"),
         F.coalesce(F.sum("blk_n").over(prior), F.lit(0)).alias("rank_off"),
     )
     joined = local.join(offsets, ["run_id", "blk"])
     return joined.select(
         "run_id", "score", "pos", "neg",
         (F.col("neg_local") + F.col("neg_off")).alias("neg_below"),
+        (F.col("pos_local") + F.col("pos_off")).alias("pos_below"),
         (F.col("rank_local") + F.col("rank_off")).alias("rank"),
     )
 
@@ -152,19 +155,20 @@ def auc_from_cells(cells: DataFrame) -> DataFrame:
 def binned_auc(scores: DataFrame, max_bins: int = MAX_BINS, key=KEY) -> DataFrame:
     """ROC AUC per run from a curve of at most ``max_bins`` score thresholds.
 
-    A run's distinct scores, in descending order, are cut into consecutive
-    groups of g = ceil(n / max_bins); each group is one point of the curve.
     With at most ``max_bins`` distinct scores every score is a point and the
-    result is exact.
+    result is exact.  Otherwise neighbouring scores share a point while they lie in
+    the same step of the running shares of positives and negatives, so no point
+    covers many rows besides those of a single score.
     """
     cells = reduced_cells(scores, key)
     counts = run_counts(cells)
     ranked = ranked_score_counts(cells)
     # Distinct scores per run come from a grouped count, not a window over rows.
     n_scores = ranked.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"))
-    g = F.ceil(F.col("n") / F.lit(float(max_bins)))
-    binned = ranked.join(n_scores, "run_id").withColumn(
-        "bin", F.floor((F.col("n") - 1 - F.col("rank")) / g))
+    share = lambda below, total: F.floor(F.col(below) * F.lit(max_bins // 2 - 1) / F.greatest(F.col(total), F.lit(1)))
+    binned = ranked.join(n_scores, "run_id").join(counts.select("run_id", "positives", "negatives"), "run_id").withColumn(
+        "bin", F.when(F.col("n") <= max_bins, F.col("rank")).otherwise(
+            share("pos_below", "positives") + share("neg_below", "negatives")))
     per_bin = binned.groupBy("run_id", "bin").agg(
         F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.min("neg_below").alias("neg_below"))
     num = per_bin.groupBy("run_id").agg(_auc_sum(F.col("pos"), F.col("neg"), F.col("neg_below")).alias("num"))

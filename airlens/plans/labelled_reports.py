@@ -56,7 +56,7 @@ def cardio_class_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def yearly_class_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class profile per data year of the respiratory file."""
-    return profile.yearly_class_profile(_resp(spark, tables_dir, keys=True), "label")
+    return profile.yearly_class_profile(_resp(spark, tables_dir, keys=("year",)), "label")
 
 
 def gooddays_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,10 +42,13 @@ def class_rebalance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cardiovascular rows rebalanced: rare class kept once, common class resampled."""
     rows = _cardio(spark, tables_dir)
     # One pass over the file gives both the class index and the class counts.
-    mapping = feat.class_index_map(rows, "mortalityclass")
+    # Rows of further classes are dropped, so only the two most frequent values matter.
+    top = feat.class_frequencies(rows, "mortalityclass").orderBy("index").limit(2).collect()
+    mapping = [(r["mortalityclass"], r["index"], r["rows"]) for r in top]
     n0 = sum(n for _, index, n in mapping if index == 0)
     n1 = sum(n for _, index, n in mapping if index == 1)
-    indexed = rows.select("path", "line_no", feat.index_expr("mortalityclass", mapping).alias("index"))
+    indexed = rows.select("path", "line_no", feat.index_expr("mortalityclass", mapping).alias("index")).where(
+        "index is not null")
     out = sampling.rebalance(indexed, SPLIT_SEED, "index", fraction=n1 / (n0 + n1) if n0 + n1 else 0.0)
     return out.select("path", "line_no", "index", F.col("copy").cast("int").alias("copy"))
 

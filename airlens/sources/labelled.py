@@ -84,12 +84,13 @@ def _keep_or_fail(layout: LabelledLayout) -> Column:
     )
 
 
-def parse_labelled(lines: DataFrame, layout: LabelledLayout, keys: bool = False,
+def parse_labelled(lines: DataFrame, layout: LabelledLayout, keys: bool | tuple[str, ...] = False,
                    extra: tuple[tuple[str, int], ...] = ()) -> DataFrame:
     """Typed rows ``(path, line_no, <class>, 15 features)`` of a lines table.
 
     With ``keys=True`` the county id (field 0) and year (field 3) are added as
-    integers; a line where either is not an integer fails the query.
+    integers; a line where either is not an integer fails the query.  A tuple
+    with one of the names adds, and checks, only that key.
     ``extra`` names further (column, offset) fields, added as trimmed text
     (null when the line is shorter); they are never checked.
     """
@@ -104,6 +105,8 @@ def parse_labelled(lines: DataFrame, layout: LabelledLayout, keys: bool = False,
     if keys:
         where = F.format_string("%s line %d", F.col("path"), F.col("line_no"))
         for name, off, typ in (("county_id", COUNTY_FIELD, "bigint"), ("year", YEAR_FIELD, "int")):
+            if keys is not True and name not in keys:
+                continue
             v = integer_or_null(field_at(f, off), typ)
             cols.append(F.when(v.isNull(), F.raise_error(F.format_string(
                 "%s: %s, %s (field %d) is not an integer: '%s'", F.lit(layout.name), where,
@@ -114,7 +117,7 @@ def parse_labelled(lines: DataFrame, layout: LabelledLayout, keys: bool = False,
     return kept.select(F.inline(F.array(F.struct(*cols))))
 
 
-def parse_resp(lines: DataFrame, keys: bool = False) -> DataFrame:
+def parse_resp(lines: DataFrame, keys: bool | tuple[str, ...] = False) -> DataFrame:
     return parse_labelled(lines, RESP, keys)
 
 

@@ -11,6 +11,7 @@ finished batch ended.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,7 +50,10 @@ def latest_values(spark: SparkSession, out_dir: str, key: list[str], schema: str
     """The newest row of every key across all appended batches."""
     try:
         rows = spark.read.schema(f"{schema}, {BATCH_COL} bigint").parquet(out_dir)
-    except Exception:
+    except AnalysisException as problem:
+        # Before the first batch there is no folder; any other failure is a real one.
+        if problem.getCondition() not in ("PATH_NOT_FOUND",):
+            raise
         return spark.createDataFrame([], schema)
     newest = Window.partitionBy(*key).orderBy(F.desc(BATCH_COL))
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]

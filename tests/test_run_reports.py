@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from airlens.operators import metrics
 from airlens.plans import run_reports as rr
@@ -73,22 +74,27 @@ def test_undefined_metrics_are_null(spark):
     assert len(cells) == 9 and sum(r["count"] for r in cells) == 3
 
 
-def test_auc_exact_against_brute_force_many_slices(spark):
-    import random
-    rnd = random.Random(3)
-    labels = [rnd.random() < 0.3 for _ in range(3000)]
-    scores = [round(rnd.random(), 3) for _ in labels]
-    df = _scores(spark, labels, scores, [0] * len(labels)).repartition(5)
-    spark.conf.set("spark.sql.shuffle.partitions", "13")
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_auc_exact_with_very_many_scores(spark, adaptive):
+    """Enough distinct scores that two samplings of range boundaries would differ."""
+    score = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / float(1 << 40)
+    # A few neighbouring scores hold most rows of the second half.
+    score = F.when(F.col("id") % 2 == 0, score).otherwise(0.5 + (F.col("id") % 3) * 1e-9)
+    rows = spark.range(800_000).withColumn("s", score).select(
+        F.lit(1).alias("run_id"), F.col("id").alias("county_id"), F.lit(2000).alias("yr"),
+        (F.pmod(F.xxhash64("id", F.lit(1)), F.lit(100)) < 20 + 30 * F.col("s")).cast("double").alias("label"),
+        F.array(1 - F.col("s"), F.col("s")).alias("probability"), F.lit(0.0).alias("prediction"))
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     try:
-        got = metrics.auc_from_scores(df).collect()[0].auc_roc
-        approx = metrics.binned_auc(df, max_bins=50).collect()[0].auc_roc_approx
+        got = metrics.auc_from_scores(rows).collect()[0].auc_roc
+        approx = metrics.binned_auc(rows).collect()[0].auc_roc_approx
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
-    pos = [s for y, s in zip(labels, scores) if y]
-    neg = [s for y, s in zip(labels, scores) if not y]
-    want = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
-    assert got == pytest.approx(want, abs=1e-12)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    held = rows.select("label", F.col("probability")[1].alias("s")).toPandas()
+    ranks, positive = held["s"].rank(), held["label"] == 1
+    n = positive.sum()
+    want = (ranks[positive].sum() - n * (n + 1) / 2) / (n * (len(held) - n))
+    assert got == pytest.approx(want, abs=1e-9)
     assert abs(approx - want) < 0.01
 
 
