@@ -29,7 +29,7 @@ from airlens.session import read_table
 LENGTH, ANCHOR = 200, 50
 REACH = LENGTH - ANCHOR
 #: Bytes that one suffix array covers, and occurrences from which an anchor is split by its nearer surroundings.
-SORTED_BYTES, FREQUENT = 500_000, 5_000
+SORTED_BYTES, FREQUENT = 150_000, 5_000
 #: Bytes of a text searched for anchors at a time.
 SEGMENT = 1 << 20
 
@@ -43,19 +43,27 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
     s = np.concatenate([symbols, np.zeros(4, symbols.dtype)]).astype(np.int64)
     ones, twos = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)
     sample = np.concatenate([ones, twos])
-    names = s[sample]
-    for i in (1, 2):
-        names = np.unique(names * (s.max() + 1) + s[sample + i], return_inverse=True)[1]
-    names = names.astype(np.int64) + 1
-    order = np.argsort(names) if names.max() == len(names) else suffix_order(names)
+    width = int(s.max()) + 1
+    pairs = s[:-1] * width + s[1:]
+    if width**3 >= 1 << 63:
+        # Pairs are replaced by their order, so that more symbols fit in one number.
+        pairs = np.unique(pairs, return_inverse=True)[1].astype(np.int64)
+    triples = pairs[sample] * width + s[sample + 2]
+    order = np.argsort(triples)
+    named = triples[order]
+    names = np.cumsum(np.concatenate([[1], named[1:] != named[:-1]]))
+    if names[-1] < len(names):
+        by_place = np.empty(len(names), np.int64)
+        by_place[order] = names
+        order = suffix_order(by_place)
     rank = np.zeros(n + 4, np.int64)
     rank[sample[order]] = np.arange(1, len(sample) + 1)
-    wide = np.int64(len(sample) + 2)
-    zeros = np.arange(0, n, 3)
+    wide = len(sample) + 2
+    if width**2 * wide >= 1 << 63 and width**3 < 1 << 63:
+        pairs = np.unique(pairs, return_inverse=True)[1].astype(np.int64)
     one_symbol = lambda i: s[i] * wide + rank[i + 1]
-    # Symbols that follow each other are packed by their order, so that three numbers fit in one.
-    pairs = np.unique(s[:-1] * (s.max() + 1) + s[1:], return_inverse=True)[1].astype(np.int64)
     two_symbols = lambda i: pairs[i] * wide + rank[i + 2]
+    zeros = np.arange(0, n, 3)
     zeros = zeros[np.argsort(one_symbol(zeros))]
     sample = sample[order]
     sample = sample[sample < n]
@@ -211,7 +219,7 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(first, 200) for b in batches for first in range(0, b.num_rows, 200)):
             out = []
             for text, copies, parts in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
                 spans = [(0, len(text))] if copies and len(text) >= LENGTH else sorted((p["begin"], p["end"]) for p in parts or ())
