@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TWO_32 = 4294967296.0
+#: Most copies of a row that sampling with replacement may ask for on average.
+MAX_POISSON_MEAN = 100
 
 
 def uniform(seed: int, purpose: str, *keys: Column) -> Column:
@@ -24,19 +26,18 @@ def uniform(seed: int, purpose: str, *keys: Column) -> Column:
 
 
 def poisson_cdf(mean: float, tail: float = 1e-16) -> list[float]:
-    """Cumulative Poisson probabilities P(K <= k) until the tail is negligible."""
-    if mean < 0 or math.isnan(mean):
-        raise ValueError(f"Poisson mean must be non-negative, got {mean}")
-    cdf, term, k = [], math.exp(-mean), 0
-    total = term
-    cdf.append(total)
-    while 1.0 - total > tail and k < 10_000:
+    """Cumulative Poisson probabilities P(K <= k) until the tail is negligible.
+
+    The table grows with the mean, so means above ``MAX_POISSON_MEAN`` are refused.
+    """
+    if not 0 <= mean <= MAX_POISSON_MEAN:
+        raise ValueError(f"Poisson mean must lie between 0 and {MAX_POISSON_MEAN}, got {mean}")
+    term, k = math.exp(-mean), 0
+    cdf = [term]
+    while 1.0 - cdf[-1] > tail and (k < mean or term > tail):
         k += 1
         term *= mean / k
-        total += term
-        cdf.append(total)
-        if term == 0.0 and total < 1.0:
-            break
+        cdf.append(cdf[-1] + term)
     return cdf
 
 

@@ -60,6 +60,11 @@ def score_cells(scores: DataFrame, key=KEY) -> DataFrame:
         F.count(F.lit(1)).alias("n"))
 
 
+def prediction_cells(scores: DataFrame, key=KEY) -> DataFrame:
+    """Distinct scored rows counted per (run, label, prediction): classes squared rows per run."""
+    return scored_base(scores, key).groupBy("run_id", "label", "prediction").agg(F.count(F.lit(1)).alias("n"))
+
+
 def reduced_cells(scores: DataFrame, key=KEY) -> DataFrame:
     """``score_cells`` written once to the shared checkpoint folder.
 
@@ -177,6 +182,26 @@ def binned_auc(scores: DataFrame, max_bins: int = MAX_BINS, key=KEY) -> DataFram
     return out.select("run_id", _defined(auc).alias("auc_roc_approx"))
 
 
+def operating_points(scores: DataFrame, key=KEY) -> DataFrame:
+    """Per run the score threshold with the highest mean of tpr and tnr.
+
+    Rows scoring at least the threshold count as positive.  Thresholds are compared
+    as exact integers, ties go to the higher one.  Null unless the run is binary
+    and has both classes.
+    """
+    cells = reduced_cells(scores, key)
+    counts = run_counts(cells)
+    exact = lambda c: c.cast("decimal(18,0)")
+    tp, tn = F.col("positives") - F.col("pos_below"), F.col("neg_below")
+    gain = exact(tp) * exact(F.col("negatives")) + exact(tn) * exact(F.col("positives"))
+    best = ranked_score_counts(cells).join(counts.select("run_id", "positives", "negatives"), "run_id").groupBy("run_id").agg(
+        F.max(F.struct(gain.alias("gain"), "score", tp.alias("tp"), tn.alias("tn"))).alias("best"))
+    tpr, tnr = F.col("best.tp") / F.col("positives"), F.col("best.tn") / F.col("negatives")
+    return counts.join(best, "run_id", "left").select(
+        "run_id", _defined(F.col("best.score")).alias("threshold"), _defined(tpr).alias("tpr"), _defined(tnr).alias("tnr"),
+        _defined((tpr + tnr) / 2).alias("auc_roc_hard"))
+
+
 def auc_from_predictions(scores: DataFrame, key=KEY) -> DataFrame:
     """ROC AUC of hard predictions per run: (TPR + TNR) / 2."""
     cells = score_cells(scores, key)
@@ -202,10 +227,11 @@ def confusion_matrix(scores: DataFrame, with_empty: bool = True, key=KEY) -> Dat
     values among its labels and predictions, so the added cells number at
     most classes squared per run.
     """
-    cells = reduced_cells(scores, key) if with_empty else score_cells(scores, key)
-    counts = cells.groupBy("run_id", "label", "prediction").agg(F.sum("n").alias("count"))
+    counts = prediction_cells(scores, key).withColumnRenamed("n", "count")
     if not with_empty:
         return counts
+    shared_folder(scores.sparkSession)
+    counts = counts.checkpoint(eager=True)
     classes = counts.select("run_id", F.col("label").alias("c")).union(
         counts.select("run_id", F.col("prediction").alias("c"))).distinct()
     grid = classes.alias("a").join(classes.alias("b"), "run_id").select(
@@ -220,12 +246,14 @@ def regression_metrics(scores: DataFrame, key=KEY) -> DataFrame:
     Explained variance is the mean of (prediction - mean label)^2, not a
     ratio.  R squared is null when every label of the run is equal.
     """
-    return regression_from_cells(reduced_cells(scores, key))
+    shared_folder(scores.sparkSession)
+    return regression_from_cells(prediction_cells(scores, key).checkpoint(eager=True))
 
 
 def regression_from_cells(cells: DataFrame) -> DataFrame:
     """Two passes over the counted cells: run means, then squared deviations."""
     n, y, p = F.col("n"), F.col("label"), F.col("prediction")
+    cells = cells.groupBy("run_id", "label", "prediction").agg(F.sum("n").alias("n"))
     means = cells.groupBy("run_id").agg(
         F.sum("n").alias("total"), (F.sum(n * y) / F.sum("n")).alias("mean_y"))
     agg = cells.join(means, "run_id").groupBy("run_id", "total").agg(

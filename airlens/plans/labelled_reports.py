@@ -69,6 +69,11 @@ def feature_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.feature_summary(_resp(spark, tables_dir))
 
 
+def feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which features move together and with the class: Pearson's correlation of each pair."""
+    return profile.correlations(_resp(spark, tables_dir), ("label", *FEATURES))
+
+
 def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 20 parsed rows by (path, line_no)."""
     return profile.table_preview(_resp(spark, tables_dir), 20)

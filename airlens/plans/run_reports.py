@@ -38,6 +38,11 @@ def binned_auc_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.binned_auc(_scores(spark, tables_dir))
 
 
+def operating_point_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The score threshold of each run that separates its classes best."""
+    return metrics.operating_points(_scores(spark, tables_dir))
+
+
 def confusion_matrix_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts per run, actual and predicted class, empty cells included."""
     return metrics.confusion_matrix(_scores(spark, tables_dir))

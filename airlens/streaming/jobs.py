@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from airlens.operators import profile
 from airlens.sources import archives as ar
@@ -64,14 +65,16 @@ def archive_lines_stream(archives: DataFrame, start: int = ar.FIRST_YEAR, end: i
 
 
 def stream_archive_ingest(archives: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True
-                          ) -> DataFrame:
-    """Append consolidated lines of arriving archives to a year-partitioned parquet folder."""
+                          ) -> DataFrame | StreamingQuery:
+    """Append consolidated lines of arriving archives to a year-partitioned parquet folder.
+
+    With ``available_now`` false the ingest goes on, and its running query is returned.
+    """
     query = (archive_lines_stream(archives).writeStream.format("parquet").outputMode("append")
              .partitionBy("year").option("checkpointLocation", checkpoint).option("path", out_dir))
-    if available_now:
-        query.trigger(availableNow=True).start().awaitTermination()
-    else:
-        query.start()
+    if not available_now:
+        return query.start()
+    query.trigger(availableNow=True).start().awaitTermination()
     spark = archives.sparkSession
     return spark.read.schema(CONSOLIDATED_SCHEMA).parquet(out_dir).select(
         "year", "path", "member", "line_no", "line")

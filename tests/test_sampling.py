@@ -32,8 +32,9 @@ def test_split_share_and_grouping(spark, sf001):
 
 
 def test_split_ignores_partitioning(spark, sf001):
-    a = sr.train_test_split(spark, sf001)
-    b = a.repartition(7, "line_no")
+    from airlens.plans.labelled_reports import _resp
+    rows = _resp(spark, sf001, keys=True)
+    a, b = (sampling.assign_split(r, 0.7) for r in (rows.coalesce(1), rows.repartition(7, "line_no")))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
