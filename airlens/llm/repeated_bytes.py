@@ -170,13 +170,16 @@ def repeated_parts(texts: DataFrame) -> DataFrame:
 
     def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def compared(places: dict[bytes, list[tuple]]) -> pa.RecordBatch:
-            """Surroundings found at several places are repeated as a whole; one of them stands for all in the suffix array."""
+            """Surroundings found at several places are repeated as a whole; one of them stands for all in the suffix array.
+
+            The place of a frequent anchor can be listed twice, once for each of its routes.
+            """
             texts = list(places)
             number = {key: i for i, key in enumerate({p[0] for own in places.values() for p in own})}
             found = repeated_stretches(texts, np.array([number[places[t][0][0]] for t in texts]),
                                        np.array([places[t][0][1] for t in texts]))
             rows = [(*places[texts[i]][0], b, e) for i, b, e in found]
-            rows += [(*p, 0, len(t)) for t, own in places.items() if len(own) > 1 and len(t) >= LENGTH for p in own]
+            rows += [(*p, 0, len(t)) for t, own in places.items() if len(t) >= LENGTH and len(apart := set(own)) > 1 for p in apart]
             return pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] + r[2] for r in rows], pa.int64()),
                  pa.array([r[1] + r[3] for r in rows], pa.int64())], ["key", "begin", "end"])

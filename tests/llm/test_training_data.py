@@ -181,8 +181,8 @@ def test_suffix_order_against_sorting():
         assert repeated_bytes.suffix_order(text).tolist() == sorted(range(len(text)), key=lambda i: text[i:].tolist())
 
 
-def test_repeated_bytes_against_brute_force(documents, nothing):
-    texts = [(r["doc_id"], (r["text"] or "").encode()) for r in documents.collect()]
+def assert_only_repeats_go(docs):
+    texts = [(r["doc_id"], (r["text"] or "").encode()) for r in docs.collect()]
     seen = {}
     for _, t in texts:
         for i in range(len(t) - 199):
@@ -194,11 +194,29 @@ def test_repeated_bytes_against_brute_force(documents, nothing):
             if seen[t[i:i + 200]] > 1:
                 gone[i:i + 200] = b"\1" * 200
         want.append((doc, len(t), sum(gone), hashlib.sha256(bytes(b for b, g in zip(t, gone) if not g)).hexdigest()))
-    got = repeated_bytes.without_repeated_bytes(documents).select("doc_id", "n_bytes", "n_removed", F.sha2("kept", 256))
+    got = repeated_bytes.without_repeated_bytes(docs).select("doc_id", "n_bytes", "n_removed", F.sha2("kept", 256))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+
+
+def test_repeated_bytes_against_brute_force(documents, nothing):
+    assert_only_repeats_go(documents)
     assert repeated_bytes.without_repeated_bytes(nothing).count() == 0
 
 
+def test_frequent_phrase_leaves_unique_surroundings(spark, monkeypatch):
+    monkeypatch.setattr(repeated_bytes, "FREQUENT", 5)
+    phrase = prose(40, 70)
+    assert_only_repeats_go(spark.createDataFrame(
+        [(i, f"{prose(40, 100 + i)} {phrase} {prose(40, 200 + i)}") for i in range(20)], "doc_id long, text string"))
+
+
+def test_short_text_loses_only_its_repeated_part(spark):
+    shared = [prose(40, 300 + i)[:240] for i in range(20)]
+    rows = [(i, s + prose(40, 400 + i)[:60]) for i, s in enumerate(shared)]
+    rows += [(100 + i, prose(60, 500 + i) + s + prose(60, 600 + i)) for i, s in enumerate(shared)]
+    assert_only_repeats_go(spark.createDataFrame(rows, "doc_id long, text string"))
+
+
 def test_page_language_weighs_all_evidence(spark, nothing):
     docs = spark.createDataFrame([("the house and the garden " * 20, "en"), ("das haus und der garten " * 20, "de"), (None, "fr"), ("x", None)],
                                  "text string, lang string")
