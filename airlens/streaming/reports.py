@@ -14,9 +14,13 @@ from airlens.streaming import jobs
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The files of ``{tables_dir}/{name}.parquet`` as a stream."""
-    schema = read_table(spark, tables_dir, name).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    """The rows of ``{tables_dir}/{name}.parquet``, a file or a folder of part files, as a stream."""
+    table = read_table(spark, tables_dir, name)
+    stream = spark.readStream.schema(table.schema)
+    if any(f"/{name}.parquet/" in file for file in table.inputFiles()):
+        return stream.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    # A stream only starts from a folder, so a single file is picked from its folder by name.
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def _run(job, stream: DataFrame) -> DataFrame:
