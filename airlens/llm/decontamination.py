@@ -1,12 +1,14 @@
 """Benchmark passages in documents, found by edit distance.
 
 A passage counts as leaked where a document holds it with at most a fifth of its
-words inserted, deleted or replaced.  Windows of a document and the benchmark
-items are walked in the same random way (the CGK embedding): each step notes the
-current word and moves on, or not, by a coin that depends on the word and the
-step.  Texts a few edits apart fall back into step, so their walks agree in most
-places.  Repeated samples of a few places then serve as hash keys, as many as the
-wanted recall needs, and the edit distance of each match is computed exactly.
+words inserted, deleted or replaced.  Items of few words have to occur word for
+word and are looked up by hash.  For all others, windows of a document and the
+benchmark items are walked in the same random way (the CGK embedding): each step
+notes the current word and moves on, or not, by a coin that depends on the word
+and the step.  Texts a few edits apart fall back into step, so their walks agree
+in most places.  Repeated samples of a few places then serve as hash keys, as
+many as the wanted recall needs, and the edit distance of each match is computed
+exactly.
 
 A window within the allowed distance shares some run of consecutive words with
 its item, because so few edits cannot touch every run.  Only windows around such
@@ -16,6 +18,7 @@ runs are walked, which loses nothing.
 from __future__ import annotations
 
 import itertools
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,17 +32,26 @@ from airlens.llm.common import stored
 from airlens.llm.shingles import mixed, span_hashes, word_spans
 from airlens.session import read_table
 
-#: Edits allowed per item word, and the fewest words of an item that can count as leaked.
+#: Edits allowed per item word, and the fewest words of an item that may be edited at all.
 EDIT_SHARE, FEWEST_WORDS = 0.2, 8
 #: Wanted chance to find a passage with the most edits allowed; places sampled per key.
 RECALL, PLACES = 0.95, 2
 #: Items that travel to the executors at once; further items take another pass.
 ITEMS_PER_PASS = 20_000
 SEED, TRIALS = 7, 200
+#: Characters of scripts that put no spaces between words: each counts as a word.  In order: Thai, Lao and Tibetan; Myanmar;
+#: Khmer; Tai Le to Tai Tham; Balinese; Chinese, Japanese and Yi without Korean letters; Javanese to Tai Viet; compatibility
+#: forms; full-width forms; old kana; rare ideographs.
+UNSPACED = re.compile(
+    "[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u1950-\u1aaf\u1b00-\u1b7f\u2e80-\u312f\u3190-\ua4cf\ua980-\ua9ff\uaa60-\uaadf"
+    "\uf900-\ufaff\uff01-\uff9f\U0001aff0-\U0001b16f\U00020000-\U0003ffff]")
 
 
 def plain_words(text: str | None) -> bytes:
-    return " ".join((text or "").lower().split()).encode("utf-8", "replace")
+    text = (text or "").lower()
+    if not text.isascii():
+        text = UNSPACED.sub(r" \g<0> ", text)
+    return " ".join(text.split()).encode("utf-8", "replace")
 
 
 def word_hashes(plain: bytes) -> np.ndarray:
@@ -92,8 +104,12 @@ class Items:
     """Benchmark items prepared for the search; small enough to travel with each task."""
 
     def __init__(self, rows: list[tuple[int, str]]):
-        # Items without enough words leave nothing to search for.
         words = [(item, word_hashes(plain_words(text))) for item, text in rows]
+        # Short items by number of words: sorted hashes of their texts, and their ids.  Items without words are nothing to search for.
+        self.short = {}
+        for length in sorted({len(w) for _, w in words if 0 < len(w) < FEWEST_WORDS}):
+            own = sorted((int(runs(w, length)[0]), item) for item, w in words if len(w) == length)
+            self.short[length] = np.array([code for code, _ in own], np.uint64), [item for _, item in own]
         self.items = [(item, w, int(EDIT_SHARE * len(w))) for item, w in words if len(w) >= FEWEST_WORDS]
         self.longest = max((len(w) + k for _, w, k in self.items), default=0)
         # k edits leave k + 1 unbroken runs, the longest of which has at least this many words.
@@ -155,11 +171,23 @@ class Items:
             np.add.at(near, hits + 1, -1)
         return np.flatnonzero(np.cumsum(near)[:-1] > 0)
 
+    def exact(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(item, edits, word at which the passage ends) for the first copy of each short item."""
+        for length, (known, items) in self.short.items():
+            here = runs(words, length)
+            hits = np.flatnonzero(known[np.minimum(np.searchsorted(known, here), len(known) - 1)] == here)
+            codes, first = np.unique(here[hits], return_index=True)
+            ends = np.searchsorted(known, codes, side="right")
+            for begin, end, at in zip(np.searchsorted(known, codes), ends, hits[first]):
+                for item in items[begin:end]:
+                    yield item, 0, int(at) + length
+
     def leaks(self, texts: list[str | None]) -> list[tuple[int, int, int, int]]:
         """(text, item, edits, word at which the passage ends) for each item found in each text."""
-        parts, starts, begins, at = [], [], [], 0
-        for text in texts:
+        parts, starts, begins, at, found = [], [], [], 0, []
+        for number, text in enumerate(texts):
             words = word_hashes(plain_words(text))
+            found += [(number, *leak) for leak in self.exact(words)]
             windows = self.windows(words)
             begins.append(at)
             if len(windows):
@@ -167,8 +195,8 @@ class Items:
                 parts += [words, np.zeros(self.steps, np.uint64)]
                 starts.append(windows + at)
                 at += len(words) + self.steps
-        if not starts or not self.items:
-            return []
+        if not starts:
+            return sorted(found)
         words, starts = np.concatenate(parts), np.concatenate(starts)
         candidates: dict[tuple[int, int], set[int]] = {}
         owner = np.searchsorted(begins, starts, side="right") - 1
@@ -181,7 +209,6 @@ class Items:
                 for w in np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == here):
                     for item in own[low[w]: np.searchsorted(keys, here[w], side="right")]:
                         candidates.setdefault((int(text[w]), int(item)), set()).add(int(part[w]))
-        found = []
         for (text, i), at in candidates.items():
             item, own_words, allowed = self.items[i]
             best, reach = (allowed + 1, 0), len(own_words) + 2 * allowed
@@ -213,9 +240,11 @@ def item_passes(benchmark: DataFrame) -> Iterator[Broadcast]:
 def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, edits, end_word: each benchmark item found in each document.
 
-    Words are lower-case and parted by white space.  Items of fewer than eight
-    words take no part, nor do null texts.  Repeated document rows are reported
-    each time.  Without documents or items the result is empty.
+    Words are lower-case and parted by white space; in scripts without spaces,
+    each character is a word.  Items of fewer than eight words count where they
+    occur without edits.  Null texts and items without words take no part.
+    Repeated document rows are reported each time.  Without documents or items
+    the result is empty.
     """
     shape = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id long, edits long, end_word long"
     names = ["doc_id", "item_id", "edits", "end_word"]

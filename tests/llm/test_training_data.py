@@ -153,6 +153,17 @@ def test_leaks_against_brute_force(spark, documents, nothing):
     assert decontamination.leaked_passages(documents, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    items = [(1, "Who wrote it?"), (2, "who wrote it?"), (3, "yes"), (4, "水の沸点は何度ですか"), (5, "北京"), (6, " "), (7, prose(30, 52))]
+    docs = [(1, f"{prose(9, 63)} who wrote  it? {prose(9, 64)} who wrote it?"), (2, "who really wrote it?"), (3, "Yes yesterday"),
+            (4, "問題：水の沸点は約何度ですか。"), (5, "我在北京。"), (6, "北方的京城"), (7, ""), (8, f"yes {items[6][1]}")]
+    docs, benchmark = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    assert {tuple(r) for r in decontamination.leaked_passages(docs, benchmark).collect()} == {
+        (1, 1, 0, 12), (1, 2, 0, 12), (3, 3, 0, 1), (4, 4, 1, 14), (5, 5, 0, 4), (8, 3, 0, 1), (8, 7, 0, 31)}
+    assert sorted(r["doc_id"] for r in decontamination.without_leaks(docs, benchmark).collect()) == [2, 6, 7]
+    assert {r["doc_id"] for r in decontamination.leaked_passages(docs, benchmark.where("item_id = 5")).collect()} == {5}
+
+
 def test_edit_distance_against_the_plain_recurrence():
     rng = np.random.default_rng(3)
     for _ in range(200):
