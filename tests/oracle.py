@@ -5,7 +5,8 @@ import os
 
 import duckdb
 
-TABLES = ("aqi_archives", "resp_lines", "cardio_lines", "forest_runs", "model_scores", "cv_results")
+TABLES = ("aqi_archives", "resp_lines", "cardio_lines", "forest_runs", "model_scores", "cv_results",
+          "documents", "embeddings", "benchmark")
 
 
 def data_dir(sf: str) -> str:
