@@ -7,10 +7,12 @@ keeps the first point that falls to it, and two registers agree with exactly the
 weighted Jaccard similarity.  Documents that agree in a whole band share a
 bucket; within buckets the multisets themselves are compared.
 
-No bucket is expanded into all its pairs.  The member that most others agree with
-is compared with every other; what that links needs no further comparison.  Then
-the next members are taken, more in every round, until no bucket holds two members
-of different groups that have not been compared.
+No bucket is expanded into rows for all its pairs.  First the members that most others
+agree with are compared with every other; what that links needs no further comparison.
+What is left is often alike but not near enough, such as copies with many edits.  Its
+buckets are cut into blocks, and a task that holds two blocks counts the shingles that
+their texts share by one matrix product.  It returns only links that join groups, never
+more than there are texts.
 """
 
 from __future__ import annotations
@@ -29,8 +31,10 @@ from airlens.session import read_table
 SIMILARITY = 0.8
 #: Sixteen bands of four registers find a pair of similarity 0.8 with probability 0.9998.
 REGISTERS, ROWS_PER_BAND = 64, 4
-#: Comparisons that every bucket gets in the first round, and how many times more in each later one.
-COMPARISONS, GROWTH = 144, 8
+#: Comparisons that every bucket gets before it is cut into blocks.
+COMPARISONS = 144
+#: Shingles of a block's texts, on average, and different shingles that a matrix spans at once.
+BLOCK_SHINGLES, MATRIX_COLUMNS = 1_000_000, 4_096
 
 
 def unit(h: np.ndarray) -> np.ndarray:
@@ -107,6 +111,55 @@ def linked(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
         verify, "a binary, b binary")
 
 
+def shared_counts(bags: list[np.ndarray]) -> np.ndarray:
+    """How many shingles every two of some sorted multisets share."""
+    text = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
+    # The second, third, ... of equal shingles in a text count as shingles of their own.
+    apart = np.concatenate([mixed(b + (np.arange(len(b)) - np.searchsorted(b, b)).astype(np.uint64) * np.uint64(
+        0x9E3779B97F4A7C15)) for b in bags])
+    _, column, held_by = np.unique(apart, return_inverse=True, return_counts=True)
+    shared = held_by[column] > 1
+    _, column = np.unique(column[shared], return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    text, column = text[shared][order], column[order]
+    counts = np.zeros((len(bags), len(bags)), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, MATRIX_COLUMNS):
+        part = slice(*np.searchsorted(column, [first, first + MATRIX_COLUMNS]))
+        holds = np.zeros((len(bags), MATRIX_COLUMNS), np.float32)
+        holds[text[part], column[part] - first] = 1
+        counts += holds @ holds.T
+    return counts
+
+
+def joining_links(bags: list[np.ndarray], groups: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Pairs of near texts that join all groups which any near pair joins, without a needless one."""
+    sizes, counts, groups, found = np.array([len(b) for b in bags]), shared_counts(bags), groups.copy(), []
+    for i in range(len(bags)):
+        near = np.flatnonzero(counts[i] >= similarity * (sizes + sizes[i] - counts[i]) - 1e-6)
+        joined, first = np.unique(groups[near], return_index=True)
+        found += [(i, j) for j in near[first].tolist() if groups[j] != groups[i]]
+        groups[np.isin(groups, joined)] = groups[i]
+    return found
+
+
+def linked_in_blocks(members: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between texts of different roots within each bucket of ``members`` (bucket, key, root)."""
+    sized = members.join(bags.select("key", (F.octet_length("bag") / 8).alias("size")), "key")
+    blocks = sized.groupBy("bucket").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    own, other = F.pmod(F.xxhash64("key"), F.greatest("blocks", F.lit(1))).cast("int"), F.sequence(F.lit(0), F.greatest("blocks", F.lit(1)) - 1)
+    dealt = members.join(blocks, "bucket").select("bucket", "key", "root", own.alias("own"), F.explode(other).alias("other"))
+
+    def compare(texts: pa.Table) -> pa.Table:
+        keys, roots = texts["key"].to_pylist(), texts["root"].to_pylist()
+        groups = np.unique(np.array([r.hex() for r in roots]), return_inverse=True)[1]
+        held = [np.frombuffer(b, np.uint64) for b in texts["bag"].to_pylist()]
+        pairs = joining_links(held, groups, similarity) if groups.max() else []
+        return pa.table([pa.array([keys[p[side]] for p in pairs], pa.binary()) for side in (0, 1)], ["a", "b"])
+
+    return dealt.select("bucket", "key", "root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).join(
+        bags, "key").groupBy("bucket", "low", "high").applyInArrow(compare, "a binary, b binary")
+
+
 def components(links: DataFrame) -> DataFrame:
     """key, root: the smallest key reachable over ``links`` (a, b).
 
@@ -145,29 +198,24 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     wanted = docs.select(F.unhex(F.md5(text)).alias("key"), text.alias("text")).join(standing.select("key"), "key", "left_semi")
     bags = stored(wanted.dropDuplicates(["key"]).mapInArrow(bag_type, "key binary, bag binary"), "bags")
-    waiting = stored(members.join(standing, "key").select("bucket", "key", "n", "standing", F.col("key").alias("root")), "waiting")
-    links, comparisons = None, COMPARISONS
-    while not waiting.isEmpty():
-        by_standing = Window.partitionBy("bucket").orderBy(F.desc("standing"), "key")
-        leaders = waiting.withColumn("place", F.row_number().over(by_standing)).where(F.col("place") <= comparisons // 2).where(
-            F.col("place") <= F.greatest(F.lit(1), F.floor(comparisons / F.col("n"))))
-        comparisons *= GROWTH
-        leaders = stored(leaders.select("bucket", F.col("key").alias("leader"), F.col("root").alias("leader_root")), "leaders")
-        pairs = waiting.join(leaders, "bucket").where("root != leader_root").select(
-            F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
-        found = stored(linked(pairs, bags, similarity), "near-pairs")
-        links = found if links is None else links.unionByName(found)
-        roots = components(links)
-        # Leaders have been compared with their whole bucket; a bucket of one group is done.
-        rest = waiting.drop("root", "n").join(
-            leaders.select("bucket", F.col("leader").alias("key")), ["bucket", "key"], "left_anti").join(
-            roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
-        open_buckets = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n")).where("low != high").select("bucket", "n")
-        waiting = stored(rest.join(open_buckets, "bucket").select(waiting.columns), "waiting")
-    if links is None:
-        grouped = sketched.select("doc_id", "key", F.col("key").alias("root"))
-    else:
-        grouped = sketched.join(roots, "key", "left").select("doc_id", "key", F.coalesce("root", "key").alias("root"))
+    waiting = stored(members.join(standing, "key"), "waiting")
+    by_standing = Window.partitionBy("bucket").orderBy(F.desc("standing"), "key")
+    leaders = stored(waiting.withColumn("place", F.row_number().over(by_standing)).where(F.col("place") <= COMPARISONS // 2).where(
+        F.col("place") <= F.greatest(F.lit(1), F.floor(COMPARISONS / F.col("n")))).select("bucket", F.col("key").alias("leader")), "leaders")
+    pairs = waiting.join(leaders, "bucket").where("key != leader").select(
+        F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
+    links = stored(linked(pairs, bags, similarity), "near-pairs")
+    roots = components(links)
+    # Leaders have been compared with their whole bucket; a bucket of one group is done.
+    rest = waiting.select("bucket", "key").join(leaders.select("bucket", F.col("leader").alias("key")), ["bucket", "key"], "left_anti").join(
+        roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    apart = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
+    rest = stored(rest.join(apart, "bucket"), "still-apart")
+    if not rest.isEmpty():
+        more = stored(linked_in_blocks(rest, bags, similarity), "near-pairs")
+        if not more.isEmpty():
+            roots = components(links.unionByName(more))
+    grouped = sketched.join(roots, "key", "left").select("doc_id", "key", F.coalesce("root", "key").alias("root"))
     ids = grouped.groupBy("root").agg(F.min("doc_id").alias("group_id"))
     return grouped.join(ids, "root").select("doc_id", "key", "group_id")
 
