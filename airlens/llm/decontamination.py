@@ -36,8 +36,10 @@ from airlens.session import read_table
 EDIT_SHARE, FEWEST_WORDS = 0.2, 8
 #: Wanted chance to find a passage with the most edits allowed; places sampled per key.
 RECALL, PLACES = 0.95, 2
-#: Items that travel to the executors at once; further items take another pass.
-ITEMS_PER_PASS = 20_000
+#: Bytes of item text (about) that travel to the executors at once; further items take another pass.
+BYTES_PER_PASS = 8 << 20
+#: Words of an item after which its walk ends; the first words already tell most texts apart.
+WALKED_WORDS = 64
 SEED, TRIALS = 7, 200
 #: Characters of scripts that put no spaces between words: each counts as a word.  In order: Thai, Lao and Tibetan; Myanmar;
 #: Khmer; Tai Le to Tai Tham; Balinese; Chinese, Japanese and Yi without Korean letters; Javanese to Tai Viet; compatibility
@@ -117,7 +119,7 @@ class Items:
         self.runs = {n: np.unique(np.concatenate([runs(w, n) for (_, w, _), m in zip(self.items, length) if m == n]))
                      for n in set(length)}
         # Items of similar length share their sampled places, all within the shortest one's walk.
-        sizes = [1 << len(w).bit_length() - 1 for _, w, _ in self.items]
+        sizes = [min(WALKED_WORDS, 1 << len(w).bit_length() - 1) for _, w, _ in self.items]
         self.keys = []
         for size in sorted(set(sizes)):
             own = [i for i, s in enumerate(sizes) if s == size]
@@ -231,7 +233,7 @@ def item_passes(benchmark: DataFrame) -> Iterator[Broadcast]:
     spark = benchmark.sparkSession
     items = stored(benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias(
         "text")).where("text is not null").distinct(), "benchmark-items")
-    passes = -(-items.count() // ITEMS_PER_PASS)
+    passes = -(-(items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // BYTES_PER_PASS)
     for number in range(passes):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()
         yield spark.sparkContext.broadcast(Items([(r["item_id"], r["text"]) for r in chosen]))

@@ -112,7 +112,7 @@ def linked(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
 
 
 def shared_counts(bags: list[np.ndarray]) -> np.ndarray:
-    """How many shingles every two of some sorted multisets share."""
+    """How many shingles every two different ones of some sorted multisets share."""
     text = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
     # The second, third, ... of equal shingles in a text count as shingles of their own.
     apart = np.concatenate([mixed(b + (np.arange(len(b)) - np.searchsorted(b, b)).astype(np.uint64) * np.uint64(

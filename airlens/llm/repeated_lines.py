@@ -39,11 +39,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     text = F.col("text").cast("string")
     lines = docs.where(text.isNotNull()).select(document(), F.posexplode(F.split(text, "\n")).alias("line", "content")).select(
-        "doc", "line", F.xxhash64("content").alias("rank"), F.hash("content").alias("check"),
+        "doc", "line", line_name("content").alias("rank"),
         F.when(F.trim("content") == "", 0).otherwise(F.size(F.split(F.trim("content"), r"\s+"))).alias("words")).distinct()
     lines = stored(lines, "lines")
-    twice = lines.groupBy("rank", "check").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    return stored(lines.join(twice, ["rank", "check"]).select("doc", "line", "rank", "words"), "repeated-lines")
+    twice = lines.groupBy("rank").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    return stored(lines.join(twice, "rank").select("doc", "line", "rank", "words"), "repeated-lines")
+
+
+def line_name(*parts: str) -> Column:
+    """A name for equal lines or runs of lines: two independent 64-bit hashes, so chance matches stay out of reach."""
+    return F.struct(F.xxhash64(*parts).alias("first"), F.xxhash64(F.lit(1), *parts).alias("second"))
 
 
 def document() -> Column:
@@ -108,7 +113,7 @@ def later_copies(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFrame
         if runs.isEmpty():
             break
         follower = ranks.select("doc", (F.col("line") - named_lines).alias("line"), F.col("rank").alias("next"))
-        pairs = ranks.join(follower, ["doc", "line"]).select("doc", "line", F.xxhash64("rank", "next").alias("rank"))
+        pairs = ranks.join(follower, ["doc", "line"]).select("doc", "line", line_name("rank", "next").alias("rank"))
         twice = pairs.groupBy("rank").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
         ranks, named_lines = stored(pairs.join(twice, "rank").select("doc", "line", "rank"), "line-ranks"), 2 * named_lines
     if not copies:
@@ -126,13 +131,16 @@ def without_repeated_lines(docs: DataFrame, fewest_words: int = FEWEST_WORDS) ->
     without an id come last.  Repeated rows are the same document and treated
     alike.  Null and empty texts, and all lines outside such runs, stay as they are.
     """
-    gone = later_copies(docs, fewest_words)
-    text = F.col("row.text").cast("string")
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
-    rows = docs.select(F.struct("*").alias("row"), document())
-    return rows.join(gone, "doc", "left").select(
-        "row", F.when(F.col("gone").isNull(), text).otherwise(kept).alias("kept_text"),
-        F.coalesce(F.when(F.col("gone").isNotNull(), F.size("gone")), F.lit(0)).alias("lines_removed"))
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, gone: pd.Series) -> pd.Series:
+        return pd.Series([None if lines is None else without(text.split("\n"), set(lines)) for text, lines in zip(texts, gone)], dtype=object)
+
+    without = lambda lines, gone: "\n".join(line for i, line in enumerate(lines) if i not in gone)
+    text, changed = F.col("row.text").cast("string"), F.col("gone").isNotNull()
+    rows = docs.select(F.struct("*").alias("row"), document()).join(later_copies(docs, fewest_words), "doc", "left")
+    # Only texts that lose lines travel to Python.
+    return rows.select("row", F.coalesce(cut(F.when(changed, text), "gone"), text).alias("kept_text"),
+                       F.coalesce(F.when(changed, F.size("gone")), F.lit(0)).alias("lines_removed"))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -130,6 +130,39 @@ def test_near_duplicate_groups(spark, documents, nothing):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_alike_texts_below_the_threshold_stay_apart(spark):
+    """Copies of one text with several words replaced: some are near enough to each other, most are not."""
+    base, rows = prose(120, 90).split(), []
+    for i in range(150):
+        words, draw = list(base), random.Random(i)
+        for at in draw.sample(range(120), draw.randint(1, 7)):
+            words[at] = f"other{i}x{at}"
+        rows.append((i, " ".join(words)))
+    bags = [shingles.shingles(t) for _, t in rows]
+    near = [[shingles.weighted_jaccard(a, b) >= 0.8 for b in bags] for a in bags]
+    groups = list(range(150))
+    for i in range(150):
+        for j in range(150):
+            if near[i][j]:
+                low, high = sorted((groups[i], groups[j]))
+                groups = [low if g == high else g for g in groups]
+    assert 10 < len(set(groups)) < 140
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r["group_id"] for r in sorted(got)] == groups
+    # A block returns fewer links than it has texts, however many pairs are near.
+    links = near_duplicates.joining_links(bags, np.arange(150), 0.8)
+    assert len(links) == 150 - len(set(groups)) and all(near[i][j] for i, j in links)
+
+
+def test_shared_counts_keep_repeats():
+    draw = np.random.default_rng(2)
+    bags = [np.sort(draw.integers(0, 30, n).astype(np.uint64)) for n in (0, 1, 7, 40, 90)]
+    counts = near_duplicates.shared_counts(bags)
+    for i, a in enumerate(bags):
+        for j, b in enumerate(bags[:i]):
+            assert counts[i, j] == counts[j, i] == sum(min((a == v).sum(), (b == v).sum()) for v in range(30))
+
+
 def test_group_mentions_alone_do_not_make_a_text_toxic():
     rows = [(f"{prose(12, i)} you muslim fool", 1) for i in range(60)] + [(prose(12, 100 + i), 0) for i in range(200)]
     rows += [(f"{prose(12, 400 + i)} fool", 1) for i in range(30)]
@@ -153,6 +186,21 @@ def test_leaks_against_brute_force(spark, documents, nothing):
     assert decontamination.leaked_passages(documents, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [90, 300, 500, 5000])
+def test_long_items_are_found_with_edits(size):
+    item, draw = prose(size, 700 + size), random.Random(size)
+    items = decontamination.Items([(1, item), (2, prose(size, 800 + size))])
+    texts = []
+    for _ in range(30):
+        words = item.split()
+        for _ in range(size // 6):
+            at, kind = draw.randrange(len(words)), draw.randrange(3)
+            words[at: at + (kind != 0)] = [] if kind == 1 else ["edited"]
+        texts.append(f"{prose(50, draw.random())} {' '.join(words)} {prose(50, draw.random())}")
+    found = items.leaks([*texts, prose(size + 100, 900)])
+    assert {f[1] for f in found} == {1} and len(found) >= 27 and all(f[0] < 30 and f[2] <= size // 5 for f in found)
+
+
 def test_short_items_and_scripts_without_spaces(spark):
     items = [(1, "Who wrote it?"), (2, "who wrote it?"), (3, "yes"), (4, "水の沸点は何度ですか"), (5, "北京"), (6, " "), (7, prose(30, 52))]
     docs = [(1, f"{prose(9, 63)} who wrote  it? {prose(9, 64)} who wrote it?"), (2, "who really wrote it?"), (3, "Yes yesterday"),
@@ -185,6 +233,25 @@ def test_later_copies_of_line_runs_go(documents, nothing):
     assert repeated_lines.without_repeated_lines(nothing).count() == 0
 
 
+def test_line_runs_against_all_runs(spark):
+    """Documents of a few different lines, so that runs overlap, repeat within a document and nest."""
+    draw = random.Random(12)
+    lines = [prose(n, 1000 + i) for i, n in enumerate([5, 12, 20, 26, 30, 55])] + ["", " "]
+    docs = [(i, [draw.choice(lines) if draw.random() < 0.7 else prose(15, draw.random()) for _ in range(draw.randint(1, 14))]) for i in range(60)]
+    size, first, gone = lambda run: sum(len(x.split()) for x in run), {}, set()
+    for i, own in docs:
+        for a in range(len(own)):
+            for b in range(a + 1, len(own) + 1):
+                if size(own[a:b]) >= 50:
+                    doc, at = first.setdefault(tuple(own[a:b]), (i, a))
+                    gone |= {(i, x) for x in range(max(a, at + b - a) if doc == i else a, b) if (doc, at) != (i, a)}
+    want = {(i, "\n".join(x for at, x in enumerate(own) if (i, at) not in gone)) for i, own in docs}
+    table = spark.createDataFrame([(i, "\n".join(own)) for i, own in docs], "doc_id long, text string")
+    got = repeated_lines.without_repeated_lines(table).collect()
+    assert gone and {(r["row"]["doc_id"], r["kept_text"]) for r in got} == want
+    assert sum(r["lines_removed"] for r in got) == len(gone)
+
+
 def test_suffix_order_against_sorting():
     for seed in range(300):
         r = random.Random(seed)
