@@ -46,16 +46,18 @@ class RunIds(dict):
         # Words that are already lower case need neither the normalizer nor the split pattern.
         self.bare = Tokenizer(self.whole.model)
         self.bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.words: dict[str, bytes] = {}
 
-    def word(self, word: str) -> bytes:
-        ids = self.words.get(word)
-        if ids is None:
-            if len(self.words) >= REMEMBERED_RUNS:
-                self.words.clear()
-            ids = self.words[word] = as_bytes(self.bare.encode(word, add_special_tokens=False).ids)
+    def remember(self, run: str, ids: bytes) -> bytes:
+        if len(self) >= REMEMBERED_RUNS:
+            self.clear()
+        self[run] = ids
         return ids
 
+    def word(self, word: str) -> bytes:
+        """Ids of a lower-case word or of the signs after one, which are also those of the same run."""
+        ids = self.get(word)
+        return ids if ids is not None else self.remember(word, as_bytes(self.bare.encode(word, add_special_tokens=False).ids))
+
     def __missing__(self, run: str) -> bytes:
         word = run.rstrip(".,;:!?")
         lower = word.lower()
@@ -67,11 +69,7 @@ class RunIds(dict):
                 ids += self.word(run[len(word):])
         else:
             ids = as_bytes(self.whole.encode(run, add_special_tokens=False).ids)
-        if len(run) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_RUNS:
-                self.clear()
-            self[run] = ids
-        return ids
+        return self.remember(run, ids) if len(run) <= REMEMBERED_LENGTH else ids
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
