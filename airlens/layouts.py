@@ -21,6 +21,7 @@ FIRST_FEATURE_FIELD = 5
 
 # Field offsets shared by both labelled layouts.
 COUNTY_FIELD = 0
+STATE_FIELD = 1
 YEAR_FIELD = 3
 HEADER_MARKER = "county_id"
 

@@ -157,6 +157,31 @@ def auc_from_cells(cells: DataFrame) -> DataFrame:
                       F.col("negatives").cast("bigint").alias("negatives"), _defined(auc).alias("auc_roc"))
 
 
+def auc_confidence(scores: DataFrame, key=KEY) -> DataFrame:
+    """ROC AUC per run with its standard error and 95 % confidence interval.
+
+    The error follows from how much single rows vary: a positive row's placement
+    is the share of negatives it outscores, a negative row's the share of
+    positives above it (ties count half); the mean of either is the AUC.  Null
+    unless the run is binary and has two rows of each class.
+    """
+    cells = reduced_cells(scores, key)
+    aucs = auc_from_cells(cells).select("run_id", "positives", "negatives", "auc_roc")
+    ranked = ranked_score_counts(cells).join(aucs, "run_id")
+    half = lambda c: F.lit(0.5) * F.col(c)
+    of_positive = (F.col("neg_below") + half("neg")) / F.col("negatives")
+    of_negative = (F.col("positives") - F.col("pos_below") - half("pos")) / F.col("positives")
+    spread = lambda n, placement: F.sum(F.col(n) * F.pow(placement - F.col("auc_roc"), F.lit(2)))
+    squares = ranked.where("auc_roc is not null").groupBy("run_id").agg(
+        spread("pos", of_positive).alias("p"), spread("neg", of_negative).alias("n"))
+    variance = lambda total, count: F.col(total) / (F.col(count) - 1) / F.col(count)
+    error = F.when((F.col("positives") > 1) & (F.col("negatives") > 1),
+                   F.sqrt(variance("p", "positives") + variance("n", "negatives")))
+    reach = F.lit(1.96) * F.col("std_error")
+    return aucs.join(squares, "run_id", "left").withColumn("std_error", error).select(
+        "run_id", "auc_roc", "std_error", (F.col("auc_roc") - reach).alias("ci_low"), (F.col("auc_roc") + reach).alias("ci_high"))
+
+
 def binned_auc(scores: DataFrame, max_bins: int = MAX_BINS, key=KEY) -> DataFrame:
     """ROC AUC per run from a curve of at most ``max_bins`` score thresholds.
 

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.functions.parsing import CSV_FIELD_PATTERN
-from airlens.layouts import CARDIO, CARDIO_COVARIATES, FEATURES, FIRST_COVARIATE_FIELD, RESP
+from airlens.layouts import CARDIO, CARDIO_COVARIATES, FEATURES, FIRST_COVARIATE_FIELD, RESP, STATE_FIELD
 from airlens.operators import features as feat
 from airlens.operators import profile
 from airlens.session import read_table
-from airlens.sources.labelled import line_findings, parse_cardio, parse_resp
+from airlens.sources.labelled import line_findings, parse_cardio, parse_labelled, parse_resp
 
 
 def _resp(spark, tables_dir, keys=False):
@@ -122,6 +122,30 @@ def class_counts_minority_share(spark: SparkSession, tables_dir: str) -> DataFra
     return out.withColumn("minority_share", F.try_divide(F.col("index1_rows").cast("double"), F.col("rows")))
 
 
+def state_profile(resp: DataFrame, cardio: DataFrame) -> DataFrame:
+    """Per state, the share of county-years in class 1 of each disease and of both, and their air quality.
+
+    Only county-years found in both files count.  Where one repeats in a file, its last
+    line counts.  Both sides are reduced to one row per county-year before they meet.
+    """
+    last = F.struct("path", "line_no")
+    air = F.struct("state", "label", "gooddays", "unhealthydays", "maxAQI")
+    left = resp.groupBy("county_id", "year").agg(F.max_by(air, last).alias("r"))
+    right = cardio.groupBy("county_id", "year").agg(F.max_by("mortalityclass", last).alias("cardio"))
+    share = lambda hit: F.avg(hit.cast("int"))
+    ill, heart = F.col("r.label") == 1, F.col("cardio") == 1
+    return left.join(right, ["county_id", "year"]).groupBy(F.col("r.state").alias("state")).agg(
+        F.count(F.lit(1)).alias("county_years"), F.count_distinct("county_id").alias("counties"),
+        share(ill).alias("resp_share"), share(heart).alias("cardio_share"), share(ill & heart).alias("both_share"),
+        F.avg("r.gooddays").alias("avggood"), F.avg("r.unhealthydays").alias("avgunhealthy"), F.avg("r.maxAQI").alias("avgmaxaqi"))
+
+
+def state_disease_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """States compared by respiratory and cardiovascular mortality, beside their air quality."""
+    resp = parse_labelled(read_table(spark, tables_dir, "resp_lines"), RESP, True, (("state", STATE_FIELD),))
+    return state_profile(resp, _cardio(spark, tables_dir, keys=True))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the raw tables.
 
@@ -298,3 +322,21 @@ SELECT mortalityclass, covariate, CAST(position AS INTEGER) AS position, count(v
        count_if(NOT (text IS NULL OR text IN ('', 'NA')) AND value IS NULL) AS invalid,
        avg(value) AS mean, min(value) AS min, max(value) AS max
 FROM v GROUP BY mortalityclass, covariate, position"""
+
+STATE_DISEASE_PROFILE_SQL = f"""WITH {RESP_ROWS_SQL}, {CARDIO_ROWS_SQL},
+r AS (
+  SELECT county_id, year, trim(f[2], {_WS}) AS state, label, gooddays, unhealthydays, maxAQI
+  FROM resp_rows JOIN resp_tok USING (path, line_no)
+  QUALIFY row_number() OVER (PARTITION BY county_id, year ORDER BY path DESC, line_no DESC) = 1
+),
+h AS (
+  SELECT CAST(trim(f[1], {_WS}) AS BIGINT) AS county_id, CAST(trim(f[4], {_WS}) AS INTEGER) AS year, mortalityclass
+  FROM cardio_rows JOIN cardio_tok USING (path, line_no)
+  QUALIFY row_number() OVER (PARTITION BY CAST(trim(f[1], {_WS}) AS BIGINT), CAST(trim(f[4], {_WS}) AS INTEGER)
+                             ORDER BY path DESC, line_no DESC) = 1
+)
+SELECT state, count(*) AS county_years, count(DISTINCT county_id) AS counties,
+       avg(CAST(label = 1 AS INTEGER)) AS resp_share, avg(CAST(mortalityclass = 1 AS INTEGER)) AS cardio_share,
+       avg(CAST(label = 1 AND mortalityclass = 1 AS INTEGER)) AS both_share,
+       avg(gooddays) AS avggood, avg(unhealthydays) AS avgunhealthy, avg(maxAQI) AS avgmaxaqi
+FROM r JOIN h USING (county_id, year) GROUP BY state"""

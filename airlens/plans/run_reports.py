@@ -28,6 +28,11 @@ def auc_from_scores_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.auc_from_scores(_scores(spark, tables_dir))
 
 
+def auc_confidence_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each run's held-out AUC with a 95 % confidence interval, to tell progress from chance."""
+    return metrics.auc_confidence(_scores(spark, tables_dir))
+
+
 def auc_from_predictions_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ROC AUC of each run's hard predictions: (TPR + TNR) / 2."""
     return metrics.auc_from_predictions(_scores(spark, tables_dir))
@@ -121,6 +126,25 @@ SELECT runs.run_id, CAST(rows AS BIGINT) AS rows, CAST(positives AS BIGINT) AS p
             THEN num / (CAST(positives AS DOUBLE) * negatives) END AS auc_roc
 FROM runs LEFT JOIN a ON runs.run_id = a.run_id"""
 
+AUC_CONFIDENCE_BY_RUN_SQL = f"""WITH {SCORED_ROWS_SQL},
+a AS (
+  SELECT run_id, positives AS p, negatives AS q, sum(pos * neg_below + 0.5 * pos * neg) / (CAST(positives AS DOUBLE) * negatives) AS auc
+  FROM c JOIN runs USING (run_id) WHERE is_binary AND positives > 0 AND negatives > 0
+  GROUP BY run_id, positives, negatives
+),
+placed AS (
+  SELECT run_id, p, q, auc, pos, neg, (neg_below + 0.5 * neg) / q AS of_pos,
+         (sum(pos) OVER (PARTITION BY run_id ORDER BY score DESC) - 0.5 * pos) / p AS of_neg
+  FROM c JOIN a USING (run_id)
+),
+e AS (
+  SELECT run_id, auc, CASE WHEN p > 1 AND q > 1 THEN
+         sqrt(sum(pos * (of_pos - auc) ** 2) / (p - 1) / p + sum(neg * (of_neg - auc) ** 2) / (q - 1) / q) END AS std_error
+  FROM placed GROUP BY run_id, auc, p, q
+)
+SELECT runs.run_id, auc AS auc_roc, std_error, auc - 1.96 * std_error AS ci_low, auc + 1.96 * std_error AS ci_high
+FROM runs LEFT JOIN e ON runs.run_id = e.run_id"""
+
 BINNED_AUC_BY_RUN_SQL = f"""WITH {SCORED_ROWS_SQL},
 b AS (
   SELECT run_id, floor((n - 1 - rk) / ceil(n / 1000.0)) AS bin, sum(pos) AS pos, sum(neg) AS neg,

@@ -43,12 +43,3 @@ def shared_folder(spark: SparkSession) -> str:
 def new_output_folder(spark: SparkSession, purpose: str) -> str:
     """A folder name below the shared folder that no earlier run has used."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file functions can use the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

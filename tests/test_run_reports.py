@@ -12,6 +12,7 @@ ORACLE_CASES = [
     (rr.binned_auc_by_run, rr.BINNED_AUC_BY_RUN_SQL),
     (rr.confusion_matrix_by_run, rr.CONFUSION_MATRIX_BY_RUN_SQL),
     (rr.regression_metrics_by_run, rr.REGRESSION_METRICS_BY_RUN_SQL),
+    (rr.auc_confidence_by_run, rr.AUC_CONFIDENCE_BY_RUN_SQL),
     (rr.run_evaluation_report, rr.RUN_EVALUATION_REPORT_SQL),
     (rr.feature_ranking_by_index, rr.FEATURE_RANKING_BY_INDEX_SQL),
     (rr.feature_ranking_by_name, rr.FEATURE_RANKING_BY_NAME_SQL),
@@ -57,6 +58,16 @@ def test_worked_example(spark):
     assert cm == {(0.0, 0.0): 3, (0.0, 1.0): 2, (1.0, 0.0): 1, (1.0, 1.0): 2}
 
 
+def test_auc_confidence(spark):
+    got = metrics.auc_confidence(_scores(spark, LABELS, SCORES, PREDS, copies=(0, 3))).first()
+    assert (round(got.auc_roc, 6), round(got.std_error, 6)) == (0.833333, 0.159861)
+    assert got.ci_low == pytest.approx(got.auc_roc - 1.96 * got.std_error)
+    swapped = metrics.auc_confidence(_scores(spark, [1 - y for y in LABELS], SCORES, PREDS)).first()
+    assert swapped.std_error == pytest.approx(got.std_error)
+    single = metrics.auc_confidence(_scores(spark, [1, 0, 0], [0.9, 0.8, 0.1], [1, 1, 0])).first()
+    assert single.auc_roc == 1 and single.std_error is None and single.ci_low is None
+
+
 def test_swapped_labels_give_complement(spark):
     df = _scores(spark, [1 - y for y in LABELS], SCORES, PREDS)
     assert metrics.auc_from_scores(df).collect()[0].auc_roc == pytest.approx(1 - 0.833333, abs=1e-6)

@@ -1,4 +1,4 @@
-from airlens.session import local_path, new_output_folder, read_table, shared_folder
+from airlens.session import new_output_folder, read_table, shared_folder
 
 
 def test_shared_folder_is_set_and_stable(spark):
@@ -12,10 +12,5 @@ def test_new_output_folders_are_fresh(spark):
     assert a != b and a.startswith(shared_folder(spark))
 
 
-def test_local_path_strips_scheme():
-    assert local_path("file:/tmp/a/b") == "/tmp/a/b"
-    assert local_path("file:///tmp/a") == "/tmp/a"
-
-
 def test_read_table(spark, sf001):
     assert read_table(spark, sf001 + "/", "forest_runs").count() > 0
