@@ -26,8 +26,8 @@ from airlens.session import read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 2
-#: Longest run of non-space characters whose ids are remembered, and how many runs are.
-REMEMBERED_LENGTH, REMEMBERED_RUNS = 64, 500_000
+#: Longest run of non-space characters whose ids are remembered, and how many runs make up one of two generations.
+REMEMBERED_LENGTH, REMEMBERED_RUNS = 64, 250_000
 
 
 class RunIds(dict):
@@ -46,9 +46,12 @@ class RunIds(dict):
         # Words that are already lower case need neither the normalizer nor the split pattern.
         self.bare = Tokenizer(self.whole.model)
         self.bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.older: dict[str, bytes] = {}
 
     def remember(self, run: str, ids: bytes) -> bytes:
         if len(self) >= REMEMBERED_RUNS:
+            # Runs that are still in use come back from the older generation; the others go with it.
+            self.older = dict(self)
             self.clear()
         self[run] = ids
         return ids
@@ -56,9 +59,13 @@ class RunIds(dict):
     def word(self, word: str) -> bytes:
         """Ids of a lower-case word or of the signs after one, which are also those of the same run."""
         ids = self.get(word)
-        return ids if ids is not None else self.remember(word, as_bytes(self.bare.encode(word, add_special_tokens=False).ids))
+        if ids is None:
+            ids = self.remember(word, self.older.get(word) or as_bytes(self.bare.encode(word, add_special_tokens=False).ids))
+        return ids
 
     def __missing__(self, run: str) -> bytes:
+        if run in self.older:
+            return self.remember(run, self.older[run])
         word = run.rstrip(".,;:!?")
         lower = word.lower()
         # The lower case of a capital sigma depends on its place in Python, but not in the tokenizer.
