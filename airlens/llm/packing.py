@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import os
+import struct
 import unicodedata
 from collections.abc import Iterator
 
@@ -26,8 +27,8 @@ from airlens.session import read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 2
-#: Longest run of non-space characters whose ids are remembered, and how many runs make up one of two generations.
-REMEMBERED_LENGTH, REMEMBERED_RUNS = 64, 250_000
+#: Longest run of non-space characters whose ids are remembered, and how many runs are.
+REMEMBERED_LENGTH, REMEMBERED_RUNS = 64, 500_000
 
 
 class RunIds(dict):
@@ -46,12 +47,10 @@ class RunIds(dict):
         # Words that are already lower case need neither the normalizer nor the split pattern.
         self.bare = Tokenizer(self.whole.model)
         self.bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.older: dict[str, bytes] = {}
+        self.model = self.whole.model
 
     def remember(self, run: str, ids: bytes) -> bytes:
         if len(self) >= REMEMBERED_RUNS:
-            # Runs that are still in use come back from the older generation; the others go with it.
-            self.older = dict(self)
             self.clear()
         self[run] = ids
         return ids
@@ -60,12 +59,13 @@ class RunIds(dict):
         """Ids of a lower-case word or of the signs after one, which are also those of the same run."""
         ids = self.get(word)
         if ids is None:
-            ids = self.remember(word, self.older.get(word) or as_bytes(self.bare.encode(word, add_special_tokens=False).ids))
+            # ASCII stands for itself in the vocabulary, so such words can go straight to the model.
+            ids = as_bytes([t.id for t in self.model.tokenize(word)] if word.isascii() else
+                           self.bare.encode(word, add_special_tokens=False).ids)
+            self.remember(word, ids)
         return ids
 
     def __missing__(self, run: str) -> bytes:
-        if run in self.older:
-            return self.remember(run, self.older[run])
         word = run.rstrip(".,;:!?")
         lower = word.lower()
         # The lower case of a capital sigma depends on its place in Python, but not in the tokenizer.
@@ -83,7 +83,7 @@ class RunIds(dict):
 
 
 def as_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @functools.lru_cache(maxsize=1)
