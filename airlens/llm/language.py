@@ -4,7 +4,8 @@ Text likelihoods come from byte-trigram counts over all documents of known
 language.  To them are added how likely each language declares itself as the page
 does, and how common the language is on the page's host.  Host shares are
 smoothed towards those of the address suffix, and these towards the shares over
-all pages, so a host seen once says little and a large host says a lot.
+all pages, so a host seen once says little and a large host says a lot.  A page's
+own text never counts towards the shares it is judged by.
 """
 
 from __future__ import annotations
@@ -95,7 +96,8 @@ def identify_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
         F.when(F.array_min("text") < F.col("best"), F.array_position("text", F.col("best")) - 1).cast("int").alias("guess"))
     judged = stored(judged, "page-evidence")
     share = lambda i: F.sum((F.col("guess") == i).cast("int")).cast("double")
-    tally = lambda *by: judged.where("guess is not null").groupBy(*by).agg(F.array(*(share(i) for i in range(len(langs)))).alias("n"))
+    tally = lambda by: judged.where("guess is not null").groupBy(by).agg(
+        F.array(*(share(i) for i in range(len(langs)))).alias(f"{by}_pages"))
     total = lambda column: F.aggregate(column, F.lit(0.0), lambda a, b: a + b)
     # Overall shares and how each language declares itself: a few rows, languages times declarations that name a language.
     said = judged.where("guess is not null").groupBy(
@@ -103,19 +105,23 @@ def identify_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
     declares = np.ones((len(langs), len(langs) + 1))
     for row in said:
         declares[row["guess"], langs.index(row["said"]) if row["said"] else -1] += row["count"]
-    overall = declares.sum(1) / declares.sum()
+    overall = declares.sum(1)
     declares = np.log(declares / declares.sum(1, keepdims=True))
     array = lambda values: F.array(*(F.lit(float(v)) for v in values))
-    smooth = lambda n, above, trust: F.transform(F.zip_with(n, above, lambda a, b: a + trust * b), lambda v: v / (total(n) + trust))
-    suffixes = tally("suffix").select("suffix", smooth(F.col("n"), array(overall), SUFFIX_PRIOR).alias("suffix_share"))
-    hosts = tally("suffix", "host").join(suffixes, "suffix").select(
-        "host", smooth(F.col("n"), F.col("suffix_share"), HOST_PRIOR).alias("host_share"))
+    # The page's own guess is in all these counts; its text speaks for itself, so it is left out.
+    own = F.array(*(F.coalesce((F.col("guess") == i).cast("double"), F.lit(0.0)) for i in range(len(langs))))
+    others = lambda n: F.zip_with(F.coalesce(n, array([0.0] * len(langs))), "own", lambda a, b: F.greatest(a - b, F.lit(0.0)))
+    shares = lambda n: F.transform(n, lambda v: v / total(n))
+    smooth = lambda n, above, trust: shares(F.zip_with(n, above, lambda a, b: a + trust * b))
     spoken = F.element_at(F.array(*(array(declares[:, j]) for j in range(len(langs) + 1))), F.coalesce(
         F.nullif(F.array_position(F.array(*map(F.lit, langs)), F.col("declared")), F.lit(0)), F.lit(len(langs) + 1)).cast("int"))
-    prior = F.coalesce("host_share", "suffix_share", array(overall))
-    log_odds = F.zip_with(F.zip_with("text", spoken, lambda a, b: a + b), prior, lambda a, b: a + F.log(b))
+    log_odds = F.zip_with(F.zip_with("text", spoken, lambda a, b: a + b), "host_share", lambda a, b: a + F.log(b))
     name = lambda place: F.element_at(F.array(*map(F.lit, langs)), place.cast("int"))
-    return judged.join(hosts, "host", "left").join(suffixes, "suffix", "left").withColumn("odds", log_odds).select(
+    known = judged.join(tally("host"), "host", "left").join(tally("suffix"), "suffix", "left").withColumn("own", own)
+    weighed = known.withColumn("all_share", shares(others(array(overall)))).withColumn(
+        "suffix_share", smooth(others(F.col("suffix_pages")), F.col("all_share"), SUFFIX_PRIOR)).withColumn(
+        "host_share", smooth(others(F.col("host_pages")), F.col("suffix_share"), HOST_PRIOR))
+    return weighed.withColumn("odds", log_odds).select(
         "page_id", "host", F.nullif("declared", F.lit("")).alias("declared"), name(F.col("guess") + 1).alias("text_lang"),
         name(F.array_position("odds", F.array_max("odds"))).alias("lang"),
         (1 / total(F.transform("odds", lambda v: F.exp(v - F.array_max("odds"))))).alias("confidence"))

@@ -12,13 +12,16 @@ from __future__ import annotations
 
 import bisect
 import gzip
+import io
 import re
 from collections.abc import Iterator
+from itertools import groupby
 from urllib.parse import urlsplit
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from airlens.session import new_output_folder, read_table
 
@@ -26,10 +29,10 @@ RECORD_END = "\r\n\r\n"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 #: Date of records whose table has no capture time.
 UNDATED = "1970-01-01T00:00:00Z"
-#: Captures per key range, most ranges, and captures sampled per range to place the boundaries.
-RANGE_ROWS, MAX_RANGES, SAMPLED_PER_RANGE = 20_000, 4096, 40
-#: Most records in one archive file.
-RECORDS_PER_ARCHIVE = 20_000
+#: Captures per key range, and captures sampled per range to place the boundaries.
+RANGE_ROWS, SAMPLED_PER_RANGE = 20_000, 40
+#: Unpacked bytes of an average archive file, and of the headers of one record.
+ARCHIVE_BYTES, HEADER_BYTES = 64 << 20, 500
 HISTORY = ("url_key string, captured_at string, page_id long, url string, record_type string, refers_to long, "
            "payload_bytes long, payload_digest string, archive string, record_offset long, record_length long")
 FIELDS = [column.split()[0] for column in HISTORY.split(", ")]
@@ -47,8 +50,14 @@ def record_id(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">"))
 
 
-def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) -> None:
-    """Write one WARC record per page below ``folder``.
+def records_per_archive(pages: DataFrame, archive_bytes: int = ARCHIVE_BYTES) -> int:
+    """How many records of average size fill one archive."""
+    mean = pages.agg(F.avg(F.coalesce(F.octet_length(F.col("html").cast("string")), F.lit(0)))).first()[0]
+    return max(1, int(archive_bytes / ((mean or 0) + HEADER_BYTES)))
+
+
+def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, archive_bytes: int = ARCHIVE_BYTES) -> None:
+    """Write one WARC record per page below ``folder``, in files of about ``archive_bytes`` before compression.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with
     the smallest page_id becomes the response and the others revisit it.
@@ -78,7 +87,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(block).cast("string"), F.lit(RECORD_END), block)
     rows.join(repeated, "digest", "left").select(record.alias("value")).write.option("lineSep", RECORD_END).option(
-        "maxRecordsPerFile", RECORDS_PER_ARCHIVE).option("compression", "gzip").text(folder)
+        "maxRecordsPerFile", records_per_archive(pages, archive_bytes)).option("compression", "gzip").text(folder)
 
 
 def url_key(url: str) -> str:
@@ -92,16 +101,21 @@ def url_key(url: str) -> str:
     return ",".join(reversed(host.split("."))) + ")" + (parts.path.rstrip("/") or "/") + query
 
 
-def read_records(content: bytes) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
-    """Offset, length, headers and block of each record of an unpacked archive."""
+def read_records(archive: io.BufferedIOBase) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
+    """Offset, length, headers and block of each record of an unpacked archive, one record in memory at a time."""
     at = 0
-    while at < len(content):
-        end = content.index(b"\r\n\r\n", at)
-        lines = content[at:end].decode("utf-8").split("\r\n")
-        headers = dict(line.split(": ", 1) for line in lines[1:])
-        stop = end + 4 + int(headers["Content-Length"])
-        yield at, stop - at, headers, content[end + 4: stop]
-        at = stop + len(RECORD_END)
+    while archive.readline():
+        start, headers = at, {}
+        at += len("WARC/1.1\r\n")
+        while (line := archive.readline()) != b"\r\n":
+            name, value = line.decode("utf-8").removesuffix("\r\n").split(": ", 1)
+            headers[name] = value
+            at += len(line)
+        block = archive.read(int(headers["Content-Length"]))
+        archive.read(len(RECORD_END))
+        at += len("\r\n") + len(block)
+        yield start, at - start, headers, block
+        at += len(RECORD_END)
 
 
 def page_of(record: str | None) -> int | None:
@@ -154,10 +168,10 @@ def capture_history(archives: DataFrame, boundaries: list[tuple[str, str, int]])
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                run = sorted((capture(path, *record) for record in read_records(gzip.decompress(content))), key=order)
-                keys = [order(entry)[:3] for entry in run]
-                cuts = [0, *(bisect.bisect_left(keys, b) for b in boundaries), len(run)]
-                slices = [(i, run[a:b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                with gzip.open(io.BytesIO(content)) as archive:
+                    run = sorted((capture(path, *record) for record in read_records(archive)), key=order)
+                key_range = lambda entry: bisect.bisect_right(boundaries, order(entry)[:3])
+                slices = [(i, list(part)) for i, part in groupby(run, key_range)]
                 if slices:
                     yield pd.DataFrame({"key_range": [i for i, _ in slices], "run": [
                         [dict(zip(FIELDS, entry)) for entry in part] for _, part in slices]})
@@ -172,26 +186,36 @@ def capture_history(archives: DataFrame, boundaries: list[tuple[str, str, int]])
     return slices.groupBy("key_range").applyInPandas(merge, f"{HISTORY}, key_range int, place long")
 
 
-def history_boundaries(pages: DataFrame) -> list[tuple[str, str, int]]:
-    """Keys that cut the pages' captures into ranges of about RANGE_ROWS, from a bounded sample."""
-    ranges = min(MAX_RANGES, -(-pages.count() // RANGE_ROWS))
-    if ranges < 2:
-        return []
+@F.pandas_udf(StringType())
+def url_keys(urls: pd.Series) -> pd.Series:
+    return urls.map(url_key)
+
+
+def history_boundaries(pages: DataFrame, range_rows: int = RANGE_ROWS) -> list[tuple[str, str, int]]:
+    """Keys that cut the pages' captures into ranges of about ``range_rows``.
+
+    A fixed share of the captures is put in order by Spark; of these only every
+    SAMPLED_PER_RANGE-th stays on the driver.
+    """
     captured = F.col("captured_at").cast("string") if "captured_at" in pages.columns else F.lit(UNDATED)
-    sample = pages.select("page_id", "url", F.coalesce(captured, F.lit(UNDATED)).alias("date")).orderBy(
-        F.xxhash64("page_id", "url")).limit(ranges * SAMPLED_PER_RANGE).collect()
-    keys = sorted({(url_key(r["url"] or ""), r["date"], -1 if r["page_id"] is None else r["page_id"]) for r in sample})
-    return [keys[i * len(keys) // ranges] for i in range(1, ranges)]
+    one_in = max(1, range_rows // SAMPLED_PER_RANGE)
+    sample = pages.where(F.pmod(F.xxhash64("page_id", "url"), F.lit(one_in)) == 0).select(
+        url_keys(F.coalesce(F.col("url").cast("string"), F.lit(""))).alias("key"),
+        F.coalesce(captured, F.lit(UNDATED)).alias("date"), F.coalesce(F.col("page_id").cast("long"), F.lit(-1)).alias("page"))
+    per_range = max(1, range_rows // one_in)
+    ordered = sample.distinct().orderBy("key", "date", "page").toLocalIterator()
+    return [tuple(row) for i, row in enumerate(ordered, 1) if i % per_range == 0]
 
 
-def archive_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) -> DataFrame:
+def archive_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, archive_bytes: int = ARCHIVE_BYTES,
+                  range_rows: int = RANGE_ROWS) -> DataFrame:
     """Write ``pages`` as archives below ``folder``, read them back and return their capture history.
 
     An empty table gives archives without records and an empty history.
     """
-    write_archives(pages, folder, min_revisit_bytes)
+    write_archives(pages, folder, min_revisit_bytes, archive_bytes)
     archives = pages.sparkSession.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
-    return capture_history(archives, history_boundaries(pages))
+    return capture_history(archives, history_boundaries(pages, range_rows))
 
 
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

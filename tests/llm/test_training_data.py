@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from airlens.llm import (decontamination, language, near_duplicates, neighbours, packing, repeated_bytes, repeated_lines,
                          shards, shingles, toxicity, warc)
 from airlens.session import new_output_folder
+from oracle import data_dir
 
 random.seed(5)
 WORDS = ["".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(3000)]
@@ -94,6 +95,23 @@ def test_archives_round_trip_and_history_is_sorted(spark):
     assert warc.archive_pages(pages.limit(0), new_output_folder(spark, "test-archives")).count() == 0
 
 
+def test_history_spans_key_ranges_and_archives_follow_their_bytes(spark):
+    rows = [(i, f"http://h{i % 7}.org/{i % 50}", prose(20 + i % 90, i % 600)) for i in range(1500)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    folder = new_output_folder(spark, "test-archives")
+    got = warc.archive_pages(pages, folder, archive_bytes=100_000, range_rows=200).orderBy("key_range", "place").collect()
+    history = [(r["url_key"], r["captured_at"], r["page_id"]) for r in got]
+    assert history == sorted(history) and sorted(r["page_id"] for r in got) == list(range(1500))
+    sizes = {}
+    for r in got:
+        sizes[r["key_range"]] = sizes.get(r["key_range"], 0) + 1
+    assert len(sizes) > 3 and max(sizes.values()) < 600
+    unpacked = {}
+    for r in got:
+        unpacked[r["archive"]] = unpacked.get(r["archive"], 0) + r["record_length"]
+    assert len(unpacked) > 6 and max(unpacked.values()) < 200_000
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(600, 16)).round(3)
@@ -306,3 +324,23 @@ def test_page_language_weighs_all_evidence(spark, nothing):
     assert len(got) == 23 and got[0] == got[20] == "de" and got[21] == "en"
     empty = spark.createDataFrame([], "text string, lang string")
     assert {r["lang"] for r in language.identify_languages(pages, empty).collect()} == {None}
+
+
+def test_page_does_not_vote_for_itself(spark):
+    docs = spark.createDataFrame([("the house and the garden " * 20, "en"), ("das haus und der garten " * 20, "de")], "text string, lang string")
+    page = "<p>the garden and the house</p>"
+    one, alone = [spark.createDataFrame(rows, "page_id long, url string, html string") for rows in (
+        [(1, "http://own.org/", page), (2, None, page), (3, None, page)], [(1, None, page), (2, None, page), (3, None, page)])]
+    sure = lambda pages: {r["page_id"]: r["confidence"] for r in language.identify_languages(pages, docs).collect()}[1]
+    assert sure(one) == pytest.approx(sure(alone), abs=0.05)
+
+
+def test_languages_of_unseen_documents(spark):
+    docs = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet").where("lang is not null and length(text) > 100")
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 4 == 0
+    escaped = F.regexp_replace(F.regexp_replace("text", "&", "&amp;"), "<", "&lt;")
+    pages = docs.where(unseen).select(F.col("doc_id").alias("page_id"), F.lit(None).cast("string").alias("url"),
+                                      F.concat(F.lit("<html><body>"), escaped).alias("html"))
+    got = language.identify_languages(pages, docs.where(~unseen)).join(docs.withColumnRenamed("lang", "truth"), F.col("page_id") == F.col("doc_id"))
+    right, rows = got.agg(F.count_if(F.col("lang") == F.lower("truth")), F.count(F.lit(1))).first()
+    assert rows > 100 and right / rows > 0.95, right / rows
