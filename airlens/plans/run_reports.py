@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlens.operators import cv_logs, metrics, ranking
+from airlens.operators import cv_logs, metrics, paired_auc, ranking
 from airlens.session import read_table
 
 
@@ -33,6 +33,11 @@ def auc_confidence_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.auc_confidence(_scores(spark, tables_dir))
 
 
+def tuned_auc_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether tuning paid off: tuned against untuned forests on the rows both scored."""
+    return paired_auc.tuned_gain(read_table(spark, tables_dir, "forest_runs"), _scores(spark, tables_dir))
+
+
 def auc_from_predictions_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ROC AUC of each run's hard predictions: (TPR + TNR) / 2."""
     return metrics.auc_from_predictions(_scores(spark, tables_dir))
@@ -145,6 +150,37 @@ e AS (
 SELECT runs.run_id, auc AS auc_roc, std_error, auc - 1.96 * std_error AS ci_low, auc + 1.96 * std_error AS ci_high
 FROM runs LEFT JOIN e ON runs.run_id = e.run_id"""
 
+TUNED_AUC_GAIN_SQL = f"""WITH {SCORED_ROWS_SQL},
+b AS (SELECT d.*, job, stage FROM d JOIN runs USING (run_id) JOIN forest_runs USING (run_id) WHERE is_binary),
+both_scored AS (
+  SELECT t.run_id AS tuned_run_id, o.run_id AS other_run_id, t.label, t.score AS ts, o.score AS os
+  FROM b t JOIN b o ON t.job = o.job AND t.county_id = o.county_id AND t.yr = o.yr AND t.label = o.label
+  WHERE t.stage = 'tuned' AND o.stage <> 'tuned'
+),
+placed AS (
+  SELECT *, count_if(label = 1) OVER pair AS p, count_if(label = 0) OVER pair AS q,
+         count_if(label = 1) OVER t_upto - 0.5 * count_if(label = 1) OVER t_same AS t_pos,
+         count_if(label = 0) OVER t_upto - 0.5 * count_if(label = 0) OVER t_same AS t_neg,
+         count_if(label = 1) OVER o_upto - 0.5 * count_if(label = 1) OVER o_same AS o_pos,
+         count_if(label = 0) OVER o_upto - 0.5 * count_if(label = 0) OVER o_same AS o_neg
+  FROM both_scored
+  WINDOW pair AS (PARTITION BY tuned_run_id, other_run_id),
+         t_upto AS (PARTITION BY tuned_run_id, other_run_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         t_same AS (PARTITION BY tuned_run_id, other_run_id, ts),
+         o_upto AS (PARTITION BY tuned_run_id, other_run_id ORDER BY os RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         o_same AS (PARTITION BY tuned_run_id, other_run_id, os)
+),
+v AS (
+  SELECT tuned_run_id, other_run_id, p, q, label,
+         CASE WHEN p > 0 AND q > 0 THEN CASE WHEN label = 1 THEN t_neg / q ELSE 1 - t_pos / p END END AS tv,
+         CASE WHEN p > 0 AND q > 0 THEN CASE WHEN label = 1 THEN o_neg / q ELSE 1 - o_pos / p END END AS ov
+  FROM placed
+)
+SELECT tuned_run_id, other_run_id, count(*) AS shared_rows, avg(tv) FILTER (label = 1) AS tuned_auc, avg(ov) FILTER (label = 1) AS other_auc,
+       avg(tv - ov) FILTER (label = 1) AS gain,
+       sqrt(var_samp(tv - ov) FILTER (label = 1) / any_value(p) + var_samp(tv - ov) FILTER (label = 0) / any_value(q)) AS std_error
+FROM v GROUP BY tuned_run_id, other_run_id"""
+
 BINNED_AUC_BY_RUN_SQL = f"""WITH {SCORED_ROWS_SQL},
 b AS (
   SELECT run_id, floor((n - 1 - rk) / ceil(n / 1000.0)) AS bin, sum(pos) AS pos, sum(neg) AS neg,

@@ -13,6 +13,7 @@ ORACLE_CASES = [
     (rr.confusion_matrix_by_run, rr.CONFUSION_MATRIX_BY_RUN_SQL),
     (rr.regression_metrics_by_run, rr.REGRESSION_METRICS_BY_RUN_SQL),
     (rr.auc_confidence_by_run, rr.AUC_CONFIDENCE_BY_RUN_SQL),
+    (rr.tuned_auc_gain, rr.TUNED_AUC_GAIN_SQL),
     (rr.run_evaluation_report, rr.RUN_EVALUATION_REPORT_SQL),
     (rr.feature_ranking_by_index, rr.FEATURE_RANKING_BY_INDEX_SQL),
     (rr.feature_ranking_by_name, rr.FEATURE_RANKING_BY_NAME_SQL),
