@@ -1,8 +1,10 @@
-"""Streaming versions of three batch jobs.
+"""Streaming versions of four batch jobs.
 
 * Confusion counts of scored rows that arrive over time, where retried writes
   may deliver a scored row twice, even in different micro-batches: the seen
   (run_id, county_id, yr) keys are kept in the stream's state.
+* The held-out AUC of each run while its scored rows arrive, from a histogram of
+  scores per run and class.
 * The class profile of the respiratory file while its lines arrive.
 * Archive consolidation as archives land in a folder: an archive path seen
   before is skipped, and the data lines are appended to a year-partitioned
@@ -20,12 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airlens.operators import profile
+from airlens.operators import metrics, profile
+from airlens.session import shared_folder
 from airlens.sources import archives as ar
 from airlens.sources.labelled import parse_resp
 from airlens.streaming.sinks import latest_values, run_updates
 
 CONFUSION_SCHEMA = "run_id bigint, label double, prediction double, count bigint"
+HISTOGRAM_SCHEMA = "run_id bigint, label double, score double, n_prob int, n bigint"
+#: Decimal places of the scores that the histograms count by.
+HISTOGRAM_DIGITS = 3
 PROFILE_SCHEMA = "label double, avggood double, avgunhealthy double, avgmaxaqi double"
 CONSOLIDATED_SCHEMA = "path string, member string, line_no int, line string, year int"
 
@@ -43,6 +49,25 @@ def stream_confusion_counts(scores: DataFrame, out_dir: str, checkpoint: str) ->
     return latest_values(spark, out_dir, ["run_id", "label", "prediction"], CONFUSION_SCHEMA)
 
 
+def score_histogram_updates(scores: DataFrame) -> DataFrame:
+    """Streaming counts per (run_id, label, rounded score), copies counted once."""
+    distinct = scores.select("run_id", "county_id", "yr", "label", F.round(F.get("probability", 1), HISTOGRAM_DIGITS).alias("score"),
+                             F.size("probability").alias("n_prob")).dropDuplicates(["run_id", "county_id", "yr"])
+    return distinct.groupBy("run_id", "label", "score", "n_prob").agg(F.count(F.lit(1)).alias("n"))
+
+
+def stream_auc(scores: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
+    """run_id, rows, positives, negatives and auc_roc of all rows that have arrived.
+
+    Scores that round to the same thousandth count as ties, so a run never holds more
+    than 1001 counts for each class.
+    """
+    shared_folder(scores.sparkSession)
+    run_updates(score_histogram_updates(scores), out_dir, checkpoint)
+    cells = latest_values(scores.sparkSession, out_dir, ["run_id", "label", "score", "n_prob"], HISTOGRAM_SCHEMA)
+    return metrics.auc_from_cells(cells.checkpoint(eager=True))
+
+
 def class_profile_updates(lines: DataFrame) -> DataFrame:
     """Streaming class profile of respiratory lines (parsed as in the batch reader)."""
     return profile.class_profile(parse_resp(lines), "label")

@@ -33,6 +33,11 @@ def streaming_confusion_counts(spark: SparkSession, tables_dir: str) -> DataFram
     return _run(jobs.stream_confusion_counts, table_stream(spark, tables_dir, "model_scores"))
 
 
+def streaming_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out AUC of each run, kept while its scored rows arrive."""
+    return _run(jobs.stream_auc, table_stream(spark, tables_dir, "model_scores"))
+
+
 def streaming_class_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class profile of the respiratory file, kept while its lines arrive."""
     return _run(jobs.stream_class_profile, table_stream(spark, tables_dir, "resp_lines"))
