@@ -9,6 +9,19 @@ from airlens.operators.metrics import ranked_score_counts, run_counts, scored_ba
 from airlens.session import shared_folder
 
 
+def scored_by_both(runs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rows that a tuned and an untuned binary forest of one job scored with equal labels, with both scores.
+
+    Rows meet by job and county-year, so forests of a job that share no row cost nothing.
+    """
+    binary = run_counts(rows.withColumn("n", F.lit(1))).where("is_binary").select("run_id")
+    known = runs.select("run_id", "job", (F.col("stage") == "tuned").alias("tuned")).join(binary, "run_id")
+    scored = rows.join(known, "run_id")
+    side = lambda tuned, name: scored.where(F.col("tuned") == tuned).select(
+        "job", "county_id", "yr", "label", F.col("run_id").alias(f"{name}_run_id"), F.col("score").alias(f"{name}_score"))
+    return side(True, "tuned").join(side(False, "other"), ["job", "county_id", "yr", "label"])
+
+
 def tuned_gain(runs: DataFrame, scores: DataFrame) -> DataFrame:
     """AUC of each tuned forest minus that of each untuned forest of its job, on the county-years both scored.
 
@@ -19,14 +32,7 @@ def tuned_gain(runs: DataFrame, scores: DataFrame) -> DataFrame:
     either.  Pairs that share no row are left out.
     """
     shared_folder(scores.sparkSession)
-    rows = scored_base(scores)
-    binary = run_counts(rows.withColumn("n", F.lit(1))).where("is_binary").select("run_id")
-    # A few rows for each job: every tuned forest with every other one.
-    known = runs.select("run_id", "job", (F.col("stage") == "tuned").alias("tuned")).join(binary, "run_id")
-    side = lambda tuned, name: known.where(F.col("tuned") == tuned).select("job", F.col("run_id").alias(f"{name}_run_id"))
-    pairs = side(True, "tuned").join(side(False, "other"), "job").drop("job")
-    scored = lambda name: rows.select(F.col("run_id").alias(f"{name}_run_id"), "county_id", "yr", "label", F.col("score").alias(f"{name}_score"))
-    both = scored("tuned").join(pairs, "tuned_run_id").join(scored("other"), ["other_run_id", "county_id", "yr", "label"])
+    both = scored_by_both(runs, scored_base(scores))
     pair = F.struct("tuned_run_id", "other_run_id")
     cells = both.groupBy(pair.alias("pair"), "label", "tuned_score", "other_score").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
     totals = cells.groupBy("pair").agg(
