@@ -1,11 +1,16 @@
 """Work and memory that must not outgrow the input.  All archives and scores are made up for the tests."""
 
+import io
 import re
+import tracemalloc
+import zipfile
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from airlens.operators.metrics import scored_base
 from airlens.operators.paired_auc import scored_by_both
+from airlens.sources import archives as ar
 
 
 def test_scored_rows_meet_by_county_year(spark, capsys):
@@ -19,3 +24,18 @@ def test_scored_rows_meet_by_county_year(spark, capsys):
     both.explain()
     joins = re.findall(r"(?:HashJoin|MergeJoin|NestedLoopJoin|CartesianProduct)(.*)", capsys.readouterr().out)
     assert joins and all("county_id#" in keys or " [run_id#" in keys for keys in joins)
+
+
+def test_expanding_archives_holds_one_piece_at_a_time():
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as z:
+        z.writestr("a.csv", b"header\n" + b"0123456789" * 6 + b"\n" + (b"0123456789" * 6 + b"\n") * 99_999)
+    batch = pa.RecordBatch.from_pydict({"path": ["a.zip", "b.zip", "c.zip"], "content": [archive.getvalue()] * 3})
+    tracemalloc.start()
+    try:
+        lines = sum(part.num_rows for part in ar._expand_lines(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert lines == 300_003
+    assert peak < 10 << 20  # the three archives hold 18 MB
