@@ -9,13 +9,17 @@ The corpus is split over tasks by content.  In every window of 200 bytes the
 50-byte piece with the smallest hash is its anchor, so equal windows have equal
 anchors.  Anchors that occur once cannot lie in a repeated window and drop out.
 The surroundings of all others go to the task that owns the anchor, and each task
-sorts the suffixes of what it has received.
+sorts the suffixes of what it has received.  An anchor with many different
+surroundings is split first: its windows are halved by how far they start before
+it, and each half meets by the longer piece that its windows share, again and
+again until few different texts meet.  So no suffix array grows with the corpus.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +32,11 @@ from airlens.session import read_table
 
 LENGTH, ANCHOR = 200, 50
 REACH = LENGTH - ANCHOR
-#: Bytes that one suffix array covers, and occurrences from which an anchor is split by its nearer surroundings.
-SORTED_BYTES, FREQUENT = 150_000, 5_000
+#: Bytes from which a suffix array takes no further anchor, and different surroundings from which an anchor is split.
+SORTED_BYTES, FREQUENT = 150_000, 1_500
+#: Surroundings of an anchor: a text from byte ``begin`` of its document with the anchor at ``lead``.  They stand for the
+#: windows that start ``low`` to ``high`` bytes before the anchor; equal windows have equal routes.
+SURROUNDINGS = "key binary, begin long, lead int, low int, high int, around binary, route long"
 #: Bytes of a text searched for anchors at a time.
 SEGMENT = 1 << 20
 
@@ -133,8 +140,26 @@ def repeated_stretches(texts: list[bytes], documents: np.ndarray, begins: np.nda
             for p in np.split(starts, cut)]
 
 
+def halves(begin: int, lead: int, low: int, high: int, around: bytes) -> Iterator[tuple]:
+    """Surroundings cut to either half of their windows, without the key; a half that the text does not reach is left out."""
+    middle = (low + high) // 2
+    for near, far in ((low, middle), (middle + 1, high)):
+        first, end = max(0, lead - far), min(len(around), lead - near + LENGTH)
+        if end - first >= LENGTH:
+            shared = hashlib.blake2b(around[lead - near: lead - far + LENGTH], digest_size=8, key=bytes((near, far)))
+            yield (begin + first, lead - first, near, far, around[first:end], int.from_bytes(shared.digest(), "little", signed=True))
+
+
+def record_batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+
 def repeated_parts(texts: DataFrame) -> DataFrame:
     """key, parts: the repeated stretches (begin, end) of each distinct text (key, content)."""
+    names = ["key", "begin", "lead", "low", "high", "around", "route"]
+    types = [pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.int64()]
+
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 200):
@@ -148,63 +173,69 @@ def repeated_parts(texts: DataFrame) -> DataFrame:
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 200):
-                part, rows = batch.slice(first, 200), []
-                for i, (text, places) in enumerate(zip(part.column(1).to_pylist(), part.column(2).to_pylist())):
-                    for p in places:
-                        at, anchor = p["at"], p["anchor"]
-                        begin, around = max(0, at - REACH), text[max(0, at - REACH): at + LENGTH]
-                        if p["n"] < FREQUENT:
-                            rows.append((i, anchor, begin, around))
-                            continue
-                        # A repeated window reaches at least half way to one side, so its copies agree there as well.
-                        half, here = REACH // 2, at - begin
-                        for side in (around[here - half: here] if here >= half else b"",
-                                     around[here + ANCHOR: here + ANCHOR + half] if len(around) - here - ANCHOR >= half else b""):
-                            if side:
-                                digest = hashlib.blake2b(side, digest_size=8, key=anchor.to_bytes(8, "little", signed=True))
-                                rows.append((i, int.from_bytes(digest.digest(), "little", signed=True), begin, around))
-                of, route, begin, around = zip(*rows) if rows else ((),) * 4
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(of, pa.int64())), pa.array(route, pa.int64()), pa.array(begin, pa.int64()),
-                     pa.array(around, pa.binary())], ["key", "route", "begin", "around"])
+                yield record_batch([
+                    (key, begin := max(0, p["at"] - REACH), p["at"] - begin, 0, REACH, text[begin: p["at"] + LENGTH], p["anchor"])
+                    for key, text, places in zip(*(c.to_pylist() for c in batch.slice(first, 200).columns)) for p in places],
+                    names, types)
 
     def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def compared(places: dict[bytes, list[tuple]]) -> pa.RecordBatch:
-            """Surroundings found at several places are repeated as a whole; one of them stands for all in the suffix array.
-
-            The place of a frequent anchor can be listed twice, once for each of its routes.
-            """
-            texts = list(places)
-            number = {key: i for i, key in enumerate({p[0] for own in places.values() for p in own})}
-            found = repeated_stretches(texts, np.array([number[places[t][0][0]] for t in texts]),
-                                       np.array([places[t][0][1] for t in texts]))
-            rows = [(*places[texts[i]][0], b, e) for i, b, e in found]
-            rows += [(*p, 0, len(t)) for t, own in places.items() if len(t) >= LENGTH and len(apart := set(own)) > 1 for p in apart]
-            return pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] + r[2] for r in rows], pa.int64()),
-                 pa.array([r[1] + r[3] for r in rows], pa.int64())], ["key", "begin", "end"])
-
-        waiting, size, last = {}, 0, None
+        """Repeated stretches (``end`` is set), and the halved surroundings of anchors that have too many different ones.
+
+        Equal surroundings come one after the other.  If there are several, all of them are repeated as a whole, and
+        the first stands for all in the suffix array.
+        """
+        def compared(kept: list[tuple]) -> list[tuple]:
+            number = {key: i for i, key in enumerate({k[0] for k in kept})}
+            found = repeated_stretches([k[-1] for k in kept], np.array([number[k[0]] for k in kept]), np.array([k[1] for k in kept]))
+            return [(kept[i][0], kept[i][1] + b, *unsplit, kept[i][1] + e) for i, b, e in found]
+
+        def split(key: bytes, *place) -> list[tuple]:
+            return [(key, *half, None) for half in halves(*place)]
+
+        unsplit = (None,) * 5
+        # ``own`` is where the present anchor begins in ``kept``.
+        out, kept, size, own, crowded, route, last, copied = [], [], 0, 0, False, None, None, False
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
-                for key, route, begin, around in zip(*(c.to_pylist() for c in batch.slice(first, 1000).columns)):
-                    if size >= SORTED_BYTES and route != last:
-                        yield compared(waiting)
-                        waiting, size = {}, 0
-                    size += 0 if around in waiting else len(around)
-                    waiting.setdefault(around, []).append((key, begin))
-                    last = route
-        if waiting:
-            yield compared(waiting)
+                for *row, to in zip(*(c.to_pylist() for c in batch.slice(first, 1000).columns)):
+                    key, begin, lead, _, _, around = row
+                    if to != route:
+                        if size >= SORTED_BYTES:
+                            out += compared(kept)
+                            kept, size = [], 0
+                        own, crowded, route, last = len(kept), False, to, None
+                    if last and last[2] == lead and last[-1] == around:
+                        out += [(k, b, *unsplit, b + len(around)) for k, b in ((key, begin), last[:2])[:1 if copied else 2]]
+                        copied = True
+                        continue
+                    last, copied = row, False
+                    if crowded:
+                        out += split(*row)
+                        continue
+                    kept.append(row)
+                    size += len(around)
+                    if len(kept) - own > FREQUENT:
+                        out += [half for k in kept[own:] for half in split(*k)]
+                        size -= sum(len(k[-1]) for k in kept[own:])
+                        del kept[own:]
+                        crowded = True
+                if out:
+                    yield record_batch(out, [*names, "end"], [*types, pa.int64()])
+                    out = []
+        if kept:
+            yield record_batch(compared(kept), [*names, "end"], [*types, pa.int64()])
 
     found = stored(texts.mapInArrow(find_anchors, "key binary, at long, anchor long"), "anchors")
     place = F.xxhash64("key", "at")
-    several = found.groupBy("anchor").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.count(F.lit(1)).alias("n")).where(
-        "low != high").select("anchor", "n")
-    places = found.join(several, "anchor").groupBy("key").agg(F.collect_list(F.struct("at", "anchor", "n")).alias("places"))
-    parts = texts.join(places, "key").select("key", "content", "places").mapInArrow(
-        surroundings, "key binary, route long, begin long, around binary").repartition("route").sortWithinPartitions("route")
-    return parts.mapInArrow(sort_suffixes, "key binary, begin long, end long").groupBy("key").agg(
+    several = found.groupBy("anchor").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low != high").select("anchor")
+    places = found.join(several, "anchor").groupBy("key").agg(F.collect_list(F.struct("at", "anchor")).alias("places"))
+    waiting = texts.join(places, "key").select("key", "content", "places").mapInArrow(surroundings, SURROUNDINGS)
+    rounds = []
+    while not rounds or not waiting.isEmpty():
+        met = waiting.repartition("route").sortWithinPartitions("route", "lead", "around")
+        rounds.append(stored(met.mapInArrow(sort_suffixes, f"{SURROUNDINGS}, end long"), "repeated-stretches"))
+        waiting = rounds[-1].where("end is null").drop("end")
+    return reduce(DataFrame.union, [r.where("end is not null").select("key", "begin", "end") for r in rounds]).groupBy("key").agg(
         F.collect_set(F.struct("begin", "end")).alias("parts"))
 
 

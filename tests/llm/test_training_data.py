@@ -306,6 +306,23 @@ def test_frequent_phrase_leaves_unique_surroundings(spark, monkeypatch):
         [(i, f"{prose(40, 100 + i)} {phrase} {prose(40, 200 + i)}") for i in range(20)], "doc_id long, text string"))
 
 
+def test_suffix_arrays_stay_small_for_a_phrase_in_many_texts(spark, monkeypatch):
+    whole = repeated_bytes.repeated_stretches
+
+    def bounded(texts, *places):
+        if len(texts) > 12:
+            raise ValueError(f"{len(texts)} surroundings meet in one suffix array")
+        return whole(texts, *places)
+
+    monkeypatch.setattr(repeated_bytes, "repeated_stretches", bounded)
+    monkeypatch.setattr(repeated_bytes, "FREQUENT", 5)
+    monkeypatch.setattr(repeated_bytes, "SORTED_BYTES", 1)
+    phrase = prose(30, 71)
+    rows = [(i, f"{prose(40, 700 + i % 50)} {phrase} {prose(40, 800 + i)}") for i in range(60)]
+    rows += [(100 + i, phrase[i:] + prose(40, 900 + i)) for i in range(30)]
+    assert_only_repeats_go(spark.createDataFrame(rows, "doc_id long, text string"))
+
+
 def test_short_text_loses_only_its_repeated_part(spark):
     shared = [prose(40, 300 + i)[:240] for i in range(20)]
     rows = [(i, s + prose(40, 400 + i)[:60]) for i, s in enumerate(shared)]
