@@ -4,6 +4,7 @@ import io
 import re
 import tracemalloc
 import zipfile
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -39,3 +40,14 @@ def test_expanding_archives_holds_one_piece_at_a_time():
         tracemalloc.stop()
     assert lines == 300_003
     assert peak < 10 << 20  # the three archives hold 18 MB
+
+
+def test_python_gets_archives_one_at_a_time(spark, monkeypatch):
+    def batch_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(["-"]), pa.array(["-"]), pa.array([batch.num_rows], pa.int32()), pa.array(["-"]),
+                                              pa.array(["-"])], ["path", "member", "line_no", "line", "header"])
+
+    monkeypatch.setattr(ar, "_expand_lines", batch_sizes)
+    archives = spark.createDataFrame([(f"{i}.zip", b"-") for i in range(40)], "path string, content binary").coalesce(1)
+    assert [r.line_no for r in ar.member_lines(archives).collect()] == [1] * 40
