@@ -182,7 +182,7 @@ def exposure_history_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Scores as probabilities.
 
-def calibrated_risk(rows: DataFrame, preset: ForestPreset = CARDIO_PRESET, seed: int = SPLIT_SEED, parallelism: int = 5) -> DataFrame:
+def calibrated_risk(rows: DataFrame, preset: ForestPreset = CARDIO_PRESET, seed: int = SPLIT_SEED, parallelism: int = 6) -> DataFrame:
     """Test rows with the rebalanced forest's score and the share of rows with such a score that are in class 1.
 
     Every training row is scored by a forest that saw no row of its county-year.  An
@@ -191,24 +191,33 @@ def calibrated_risk(rows: DataFrame, preset: ForestPreset = CARDIO_PRESET, seed:
     score never a lower one.
     """
     spark = rows.sparkSession
-    data = forest.prepare(rows, "mortalityclass", CARDIO_TRAIN_FRACTION, seed)
-    train = sampling.assign_folds(data.train, CALIBRATION_FOLDS, seed).persist(StorageLevel.MEMORY_AND_DISK)
     folder = new_output_folder(spark, "calibration")
+    # Counting the classes, training and the test rows' scores all read the parsed rows, so they are parsed once.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    train = None
+    try:
+        data = forest.prepare(rows, "mortalityclass", CARDIO_TRAIN_FRACTION, seed)
+        train = sampling.assign_folds(data.train, CALIBRATION_FOLDS, seed).persist(StorageLevel.MEMORY_AND_DISK)
 
-    def score_fold(fold: int) -> None:
-        model = forest.fit_rebalanced(train.where(F.col("fold") != fold), preset, data.partitions, seed)
-        score_counts(model.transform(train.where(F.col("fold") == fold)), F.array(score_of_one()), forest.LABEL).write.parquet(f"{folder}/fold={fold}")
+        def score_fold(fold: int) -> None:
+            model = forest.fit_rebalanced(train.where(F.col("fold") != fold), preset, data.partitions_beside(parallelism), seed)
+            score_counts(model.transform(train.where(F.col("fold") == fold)), F.array(score_of_one()), forest.LABEL).write.parquet(
+                f"{folder}/counts/fold={fold}")
 
-    try:
-        run_all(spark, [partial(score_fold, fold) for fold in range(CALIBRATION_FOLDS)], parallelism)
-        model = forest.fit_rebalanced(train, preset, data.partitions, seed)
+        def score_test() -> None:
+            model = forest.fit_rebalanced(train, preset, data.partitions, seed)
+            model.transform(data.test).select(
+                "path", "line_no", F.col(forest.LABEL).alias("label"), F.round(score_of_one(), 12).alias("score")).write.parquet(f"{folder}/test")
+
+        run_all(spark, [score_test, *(partial(score_fold, fold) for fold in range(CALIBRATION_FOLDS))], parallelism)
     finally:
-        train.unpersist()
-    shares = spark.read.parquet(folder).groupBy(F.round("score", CALIBRATION_DIGITS).alias("score")).agg(
+        if train is not None:
+            train.unpersist()
+        rows.unpersist()
+    shares = spark.read.parquet(f"{folder}/counts").groupBy(F.round("score", CALIBRATION_DIGITS).alias("score")).agg(
         (F.sum(F.col("label") * F.col("n")) / F.sum("n")).alias("share"), F.sum("n").cast("double").alias("n"))
     curve = IsotonicRegression(featuresCol="score", labelCol="share", weightCol="n", predictionCol="calibrated").fit(shares)
-    scored = model.transform(data.test).select("path", "line_no", F.col(forest.LABEL).alias("label"), F.round(score_of_one(), 12).alias("score"))
-    return curve.transform(scored)
+    return curve.transform(spark.read.parquet(f"{folder}/test"))
 
 
 def calibrated_cardio_risk(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,6 +97,19 @@ def test_calibrated_scores_match_frequencies(spark):
     assert all(by_score.setdefault(s, c) == c for s, c in zip(score, calibrated))
 
 
+def test_calibration_reads_its_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    given = keyed(spark, "mortalityclass", [(i, 2000, i % 3 == 0, [i % (7 + j) for j in range(len(FEATURES))]) for i in range(300)])
+    forest_studies.calibrated_risk(given.mapInPandas(counted, given.schema), SMALL).collect()
+    assert read.value == 300
+
+
 def test_drift_against_brute_force(spark):
     draw, rows = random.Random(5), []
     for county in range(40):
